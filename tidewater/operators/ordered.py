@@ -20,17 +20,31 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import ensure_checkpoint_dir
+
 CHUNK = "_chunk"
 
 
 def chunk_rows(df: DataFrame, keys: list[str], order: list[str], chunks: int | None = None) -> DataFrame:
-    """Range-partition rows on ``keys + order`` and label each with its chunk.
+    """Range-partition rows on ``keys + order``, label each with its chunk and
+    materialise the result.
+
+    Range bounds come from sampling, and a sample of shuffled input can differ
+    between two executions of the same plan.  The chunked rows are read by
+    more than one branch (local windows and carry tables), so they are written
+    once with ``checkpoint`` to the shared checkpoint folder: every branch then
+    sees the same chunks, and a lost executor recomputes nothing upstream.
+    Project ``df`` to the columns the scan needs before calling.
 
     ``chunks`` defaults to ``spark.sql.shuffle.partitions``; size it so that a
     chunk fits one task.
     """
-    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *keys, *order)
+            .withColumn(CHUNK, F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
 def _join_carry(df: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
