@@ -85,6 +85,14 @@ def _post_reader_schema(depth: int) -> T.StructType:
     return T.StructType(s.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
+def is_json_object(text: str | Column) -> Column:
+    """True when the text is one well-formed JSON object."""
+    t = col_(text)
+    trimmed = F.trim(t, F.lit(JSON_WHITESPACE))
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}")
+                      & F.from_json(t, "map<string,string>").isNotNull(), F.lit(False))
+
+
 def with_post(df: DataFrame, value: str | Column = "value",
               depth: int = schemas.DEFAULT_POST_DEPTH) -> DataFrame:
     """Add ``post`` (the decoded post struct, null unless it decodes) and
