@@ -26,47 +26,44 @@ AUDIT_COLUMNS = ["id", "user", "entity", "operation", "event_time", "duration",
 ACTIVITY_COLUMNS = ["id", "user", "action", "event_time"]
 
 
-def _fields(df: DataFrame, text: str | Column) -> DataFrame:
-    return df.withColumn("_fields", split_fields(strip_quotes(col_(text))))
+def _decode_fields(df: DataFrame, text: str | Column, spec: list[tuple[str, int, str | None]],
+                   min_fields: int) -> DataFrame:
+    """Split the text once and add the typed fields of ``spec`` (name, index,
+    integer type or None for text) plus ``decoded``.
+
+    The parsed record comes out of a one-element ``inline`` generator: a filter
+    on ``decoded`` then stays above the parse instead of being pushed below it
+    with the split expression copied into the predicate, so each line is
+    split once, after any redistribution of the input.
+    """
+    keep = df.columns
+    staged = df.withColumn("_fields", split_fields(strip_quotes(col_(text))))
+    f = F.col("_fields")
+    parsed = [(strict_int(F.get(f, i), t) if t else F.get(f, i)).alias(n) for n, i, t in spec]
+    record = F.struct(*parsed, F.coalesce(F.size(f), F.lit(-1)).alias("_n"))
+    out = staged.select(*keep, F.inline(F.array(record)))
+    ok = F.col("_n") >= min_fields
+    for n, _, t in spec:
+        if t:
+            ok = ok & F.col(n).isNotNull()
+    return out.withColumn("decoded", F.coalesce(ok, F.lit(False))).drop("_n")
 
 
 def with_audit(df: DataFrame, text: str | Column) -> DataFrame:
     """Add the seven audit fields (``timestamp`` as ``event_time``) and
     ``decoded``."""
-    f = F.col("_fields")
-    out = _fields(df, text).select(
-        "*",
-        strict_int(F.get(f, 0), "int").alias("id"),
-        F.get(f, 1).alias("user"),
-        F.get(f, 2).alias("entity"),
-        F.get(f, 3).alias("operation"),
-        strict_int(F.get(f, 4), "bigint").alias("_ts_ms"),
-        strict_int(F.get(f, 5), "int").alias("duration"),
-        strict_int(F.get(f, 6), "int").alias("count"),
-    )
-    ok = (F.col("_fields").isNotNull() & (F.size("_fields") >= 7) & F.col("id").isNotNull()
-          & F.col("_ts_ms").isNotNull() & F.col("duration").isNotNull() & F.col("count").isNotNull())
-    return (out.withColumn("event_time", epoch_ms_to_time("_ts_ms"))
-            .withColumn("decoded", F.coalesce(ok, F.lit(False)))
-            .drop("_fields", "_ts_ms"))
+    spec = [("id", 0, "int"), ("user", 1, None), ("entity", 2, None), ("operation", 3, None),
+            ("_ts_ms", 4, "bigint"), ("duration", 5, "int"), ("count", 6, "int")]
+    out = _decode_fields(df, text, spec, 7)
+    return out.withColumn("event_time", epoch_ms_to_time("_ts_ms")).drop("_ts_ms")
 
 
 def with_activity(df: DataFrame, text: str | Column) -> DataFrame:
     """Add the four activity fields (``timestamp`` as ``event_time``) and
     ``decoded``."""
-    f = F.col("_fields")
-    out = _fields(df, text).select(
-        "*",
-        strict_int(F.get(f, 0), "int").alias("id"),
-        F.get(f, 1).alias("user"),
-        F.get(f, 2).alias("action"),
-        strict_int(F.get(f, 3), "bigint").alias("_ts_ms"),
-    )
-    ok = (F.col("_fields").isNotNull() & (F.size("_fields") >= 4) & F.col("id").isNotNull()
-          & F.col("_ts_ms").isNotNull())
-    return (out.withColumn("event_time", epoch_ms_to_time("_ts_ms"))
-            .withColumn("decoded", F.coalesce(ok, F.lit(False)))
-            .drop("_fields", "_ts_ms"))
+    spec = [("id", 0, "int"), ("user", 1, None), ("action", 2, None), ("_ts_ms", 3, "bigint")]
+    out = _decode_fields(df, text, spec, 4)
+    return out.withColumn("event_time", epoch_ms_to_time("_ts_ms")).drop("_ts_ms")
 
 
 def split_decoded(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,18 +104,19 @@ def with_post(df: DataFrame, value: str | Column = "value",
     one_object = trimmed.startswith("{") & trimmed.endswith("}")
     parsed = F.from_json(text, _post_reader_schema(depth),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    out = df.withColumn("_post", parsed)
+    checks = F.struct(parsed.alias("_post"), (~utf8_ok | ~one_object).alias("_bad_shape"))
+    out = df.select(*df.columns, F.inline(F.array(checks)))
     corrupt = F.col(f"_post.{_CORRUPT}").isNotNull()
     syntax_ok = F.from_json(text, "map<string,string>").isNotNull()
     reason = (F.when(v.isNull(), F.lit("null_value"))
-              .when(~utf8_ok | ~one_object | F.col("_post").isNull(), F.lit("invalid_json"))
+              .when(F.col("_bad_shape") | F.col("_post").isNull(), F.lit("invalid_json"))
               .when(corrupt & ~syntax_ok, F.lit("invalid_json"))
               .when(corrupt, F.lit("type_mismatch")))
     fields = [f.name for f in schemas.post_schema(depth).fields]
     return (out.withColumn("decode_error", reason)
             .withColumn("post", F.when(F.col("decode_error").isNull(),
                                        F.struct(*[F.col(f"_post.{n}").alias(n) for n in fields])))
-            .drop("_post"))
+            .drop("_post", "_bad_shape"))
 
 
 def encode_post(post: str | Column) -> Column:

@@ -192,7 +192,7 @@ FROM ({DECODED_TOPIC_EVENTS_SQL}) GROUP BY 1, 2
 """
 
 
-def audit_hourly_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def audit_hourly_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct users per UTC hour (HyperLogLog++, relative
     standard deviation ``rsd``): a fixed-size sketch per hour, merged across
     tasks, instead of a shuffle of every (hour, user) pair."""

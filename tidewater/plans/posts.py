@@ -313,7 +313,7 @@ def tweet_name_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 5000)
     return windows.session_summary(p, "user_name", "event_time", gap_ms, count_col="posts")
 
 
-def approx_distinct_authors_hourly(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_authors_hourly(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct authors per UTC hour (HyperLogLog++ sketches)."""
     p = _timed_posts(spark, data_dir).where(F.col("user_id").isNotNull())
     return p.groupBy(utc_hour("event_time").alias("hour")).agg(

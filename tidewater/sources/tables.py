@@ -13,8 +13,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """The table as a batch DataFrame.
+
+    With ``spread`` a scan that yields fewer partitions than the session has
+    cores (a small table stored as one row group) is redistributed round-robin
+    so that per-row decoding runs on every core.  A large table already splits
+    into many more partitions than cores and is left as it is, so this never
+    adds a shuffle at scale.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
