@@ -1,5 +1,7 @@
 """Approximate reports stay within their stated error of exact answers."""
 
+from pyspark.sql import functions as F
+
 from compare import duck_connect
 from tidewater.plans import activity, audit, posts
 
@@ -18,7 +20,7 @@ def test_distinct_authors_within_five_percent(spark, sf001):
         "post.user.id AS uid", "timestamp_millis(try_cast(post.timestamp_ms AS bigint)) AS t")
         .where("uid IS NOT NULL AND t IS NOT NULL")
         .selectExpr("timestamp_seconds(floor(unix_seconds(t) / 3600) * 3600) AS hour", "uid")
-        .groupBy("hour").agg({"uid": "count_distinct"}).withColumnRenamed("count(DISTINCT uid)", "n").collect()}
+        .groupBy("hour").agg(F.count_distinct("uid").alias("n")).collect()}
     got = {r["hour"]: r["authors"] for r in posts.approx_distinct_authors_hourly(spark, sf001).collect()}
     assert set(got) == set(exact)
     for h, n in exact.items():
