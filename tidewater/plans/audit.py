@@ -26,8 +26,13 @@ FILE_KEY = ["file_name", "line_no"]
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit file lines, each (file name, line number) once."""
-    return read_table(spark, data_dir, "audit_files").dropDuplicates(FILE_KEY)
+    """Audit file lines, each (file name, line number) once.
+
+    Rows sharing a file name and line number are whole copies, so a hash
+    ``distinct`` removes them without the sort a keyed ``dropDuplicates``
+    would need.
+    """
+    return read_table(spark, data_dir, "audit_files").distinct()
 
 
 def decode_file_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

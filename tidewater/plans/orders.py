@@ -83,7 +83,7 @@ def product_list_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write catalog product names as text lines (replacing earlier output)
     and return the lines read back from the folder."""
     target = out_dir or run_folder(spark, "product_list_export")
-    write_lines(read_table(spark, data_dir, "product_discounts"), "product", target)
+    write_lines(read_table(spark, data_dir, "product_discounts", spread=False), "product", target)
     return spark.read.text(target).select(F.col("value").alias("line"))
 
 
@@ -94,7 +94,7 @@ PRODUCT_LIST_EXPORT_SQL = "SELECT product AS line FROM product_discounts"
 
 def vendor_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor lookup rows per vendor (repeats counted, null vendor included)."""
-    return reports.count_per(read_table(spark, data_dir, "product_vendor"), "vendor", "products")
+    return reports.count_per(read_table(spark, data_dir, "product_vendor", spread=False), "vendor", "products")
 
 
 def vendor_report(counts: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ VENDOR_PRODUCT_COUNTS_SQL = "SELECT vendor, count(*) AS products FROM product_ve
 
 def vendor_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered quantity per vendor over the order-vendor join on product."""
-    return reports.items_per_vendor(_orders(spark, data_dir), read_table(spark, data_dir, "product_vendor"))
+    return reports.items_per_vendor(_orders(spark, data_dir), read_table(spark, data_dir, "product_vendor", spread=False))
 
 
 VENDOR_ITEM_TOTALS_SQL = """
@@ -120,7 +120,7 @@ GROUP BY v.vendor
 def discounted_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row's value after its product's discount; a product with
     no discount fails the job."""
-    orders = reports.with_discount(_orders(spark, data_dir), read_table(spark, data_dir, "product_discounts"))
+    orders = reports.with_discount(_orders(spark, data_dir), read_table(spark, data_dir, "product_discounts", spread=False))
     return orders.select("order_id", "product",
                          (F.col("quantity") * F.col("rate") * (F.lit(1.0) - F.col("discount"))).alias("discounted_value"))
 
@@ -138,12 +138,12 @@ def vendor_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     product before meeting the vendor rows, so the vendor join is product-sized.
     """
     good, _ = split_order_intake(_orders(spark, data_dir))
-    valued = reports.with_discount(good, read_table(spark, data_dir, "product_discounts"), on_missing="drop")
+    valued = reports.with_discount(good, read_table(spark, data_dir, "product_discounts", spread=False), on_missing="drop")
     per_product = (valued.groupBy("product").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("quantity") * F.col("rate")).alias("_gross"),
         F.sum(F.col("quantity") * F.col("rate") * (F.lit(1.0) - F.col("discount"))).alias("_net")))
-    vendors = read_table(spark, data_dir, "product_vendor").select("product", "vendor")
+    vendors = read_table(spark, data_dir, "product_vendor", spread=False).select("product", "vendor")
     return (vendors.join(per_product, "product", "inner")
             .groupBy("vendor")
             .agg(F.sum("_n").cast("bigint").alias("lines"), F.sum("_gross").alias("gross"),
@@ -166,8 +166,8 @@ GROUP BY v.vendor
 def product_vendor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog product: vendor rows and distinct non-null vendors (0 and 0
     for a product without vendor rows)."""
-    catalog = read_table(spark, data_dir, "product_discounts").select("product")
-    per_product = (read_table(spark, data_dir, "product_vendor").groupBy("product")
+    catalog = read_table(spark, data_dir, "product_discounts", spread=False).select("product")
+    per_product = (read_table(spark, data_dir, "product_vendor", spread=False).groupBy("product")
                    .agg(F.count(F.lit(1)).alias("vendor_rows"), F.count_distinct("vendor").alias("vendors")))
     return (catalog.join(per_product, "product", "left")
             .select("product", F.coalesce("vendor_rows", F.lit(0)).cast("bigint").alias("vendor_rows"),
