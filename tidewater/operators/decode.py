@@ -82,12 +82,17 @@ def _post_reader_schema(depth: int) -> T.StructType:
     return T.StructType(s.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
+def json_object_shape(text: str | Column) -> Column:
+    """The text, trimmed of JSON white space, starts with ``{`` and ends with
+    ``}`` (rules out a second value after the object)."""
+    trimmed = F.trim(col_(text), F.lit(JSON_WHITESPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
 def is_json_object(text: str | Column) -> Column:
     """True when the text is one well-formed JSON object."""
     t = col_(text)
-    trimmed = F.trim(t, F.lit(JSON_WHITESPACE))
-    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}")
-                      & F.from_json(t, "map<string,string>").isNotNull(), F.lit(False))
+    return F.coalesce(json_object_shape(t) & F.from_json(t, "map<string,string>").isNotNull(), F.lit(False))
 
 
 def with_post(df: DataFrame, value: str | Column = "value",

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import (json_int_or_zero, mentions_any, routing_key, url_host, utc_date,
                                          utc_hour)
 from tidewater.operators import windows
-from tidewater.operators.decode import encode_post, flat_post_columns, is_json_object, post_event_time, with_post
+from tidewater.operators.decode import (encode_post, flat_post_columns, is_json_object, json_object_shape,
+                                        post_event_time, with_post)
 from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.tables import read_table
 
@@ -166,8 +167,8 @@ def document_id(value: str | Column) -> Column:
     v = F.try_parse_json(text)
     field = F.variant_get(v, "$.id_str", "variant")
     is_string = F.schema_of_variant(field) == F.lit("STRING")
-    return F.when(is_json_object(text) & F.coalesce(is_string, F.lit(False)),
-                  F.variant_get(v, "$.id_str", "string"))
+    ok = json_object_shape(text) & v.isNotNull() & F.coalesce(is_string, F.lit(False))
+    return F.when(ok, F.variant_get(v, "$.id_str", "string"))
 
 
 def upsert_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
