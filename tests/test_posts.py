@@ -113,3 +113,23 @@ def test_upsert_is_idempotent(spark, sf001):
     twice = posts.upsert_documents(index, log.unionByName(log.limit(300)))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.select("id_str").distinct().count() == once.count()
+
+
+def test_thread_sizes_partition_current_posts(spark, sf001, raw):
+    sizes = posts.post_thread_sizes(spark, sf001).collect()
+    current = {post["id"] for _, _, _, _, post, reason in raw if not reason and post.get("id") is not None}
+    assert sum(r["posts"] for r in sizes) == len(current)
+    roots = {r["id"]: r for r in posts.reply_thread_roots(spark, sf001).collect()}
+    for r in sizes:
+        assert roots[r["root_id"]]["depth"] == 0
+        assert r["max_depth"] == max(x["depth"] for x in roots.values() if x["root_id"] == r["root_id"])
+
+
+def test_thread_roots_follow_links(spark):
+    # made-up reply links: a chain 1<-2<-3<-4, a reply to a post outside the input, and a two-post cycle
+    rows = [(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, 5), (7, 8), (8, 7)]
+    df = spark.createDataFrame(rows, "id long, in_reply_to long")
+    got = {r["id"]: (r["root_id"], r["depth"], r["parent_missing"]) for r in posts.thread_roots(df).collect()}
+    assert got[4] == (1, 3, False) and got[1] == (1, 0, False)
+    assert got[6] == (5, 1, True) and got[5] == (5, 0, True)
+    assert set(got) == {r[0] for r in rows}

@@ -366,3 +366,14 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root post and depth of every current post's reply thread."""
     cur = current_posts(spark, data_dir, {"in_reply_to": F.col("post.in_reply_to_status_id")})
     return thread_roots(cur.select("id", "in_reply_to"))
+
+
+def post_thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reply-thread root among current posts: posts in the thread (the
+    root included), its greatest depth, and whether the root replies to a post
+    outside the log."""
+    roots = reply_thread_roots(spark, data_dir)
+    return (roots.groupBy("root_id")
+            .agg(F.count(F.lit(1)).alias("posts"), F.max("depth").alias("max_depth"),
+                 F.max(F.col("parent_missing").cast("int")).cast("boolean").alias("root_parent_missing")))
+

@@ -24,8 +24,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
     """
     df = spark.read.parquet(table_path(base_dir, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # a session without RDD access (Spark Connect) keeps the scan as planned
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 
