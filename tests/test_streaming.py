@@ -153,3 +153,21 @@ def test_index_upsert_stream_matches_batch_and_replays(spark, sf0001, scratch_di
     first_rows = sorted(map(tuple, first.collect()))
     index.start_upsert(_stream(spark, src, log.schema), idx, f"{scratch_dir}/cp2").awaitTermination()
     assert sorted(map(tuple, index.current_documents(spark, idx, stored).collect())) == first_rows
+
+
+def test_window_counts_written_as_hourly_text(spark, sf0001, scratch_dir):
+    events = audit.file_events(spark, sf0001)
+    src = f"{scratch_dir}/events"
+    os.makedirs(src)
+    for p in _slices(events, "event_time", 3, scratch_dir, "events"):
+        _publish((p[0], p[1].replace(scratch_dir, src)))
+    out, cp = f"{scratch_dir}/text", f"{scratch_dir}/cp"
+    jobs.start_window_counts(_stream(spark, src, events.schema), out, cp, delay="0 seconds").awaitTermination()
+    lines = spark.read.text(out).collect()
+    assert lines, "closed windows are written"
+    want = {r["window_start"]: r["events"] for r in audit.audit_file_window_counts(spark, sf0001).collect()}
+    for r in lines:
+        first_ms, start, _end, n = r["value"].split(",")
+        key = dt.datetime.fromisoformat(start)
+        assert want[key] == int(n)
+        assert r["hour"] == key.strftime("%Y-%m-%d-%H")
