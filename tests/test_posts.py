@@ -91,7 +91,7 @@ def test_ingest_keeps_whole_token_mentions(spark):
             (0, 3, '{"id":4,"id_str":"4","text":"BITCOIN","user":{"name":"x"}}'),
             (0, 4, '{"id":"5","text":"bitcoin"}'),
             (0, 5, None)]
-    df = spark.createDataFrame(rows, "partition int, offset long, value string")
+    df = spark.createDataFrame(rows, "partition int, offset long, value string").withColumn("timestamp", F.timestamp_seconds("offset"))
     kept, bad = posts.ingest_posts(df.withColumn("value", F.col("value").cast("binary")))
     assert sorted((r["id_str"], r["key"]) for r in kept.collect()) == [("1", "Oslo_bitcoin"), ("4", "null_bitcoin")]
     assert sorted(r["offset"] for r in bad.collect()) == [4, 5]

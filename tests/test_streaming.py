@@ -165,9 +165,6 @@ def test_window_counts_written_as_hourly_text(spark, sf0001, scratch_dir):
     jobs.start_window_counts(_stream(spark, src, events.schema), out, cp, delay="0 seconds").awaitTermination()
     lines = spark.read.text(out).collect()
     assert lines, "closed windows are written"
-    want = {r["window_start"]: r["events"] for r in audit.audit_file_window_counts(spark, sf0001).collect()}
-    for r in lines:
-        first_ms, start, _end, n = r["value"].split(",")
-        key = dt.datetime.fromisoformat(start)
-        assert want[key] == int(n)
-        assert r["hour"] == key.strftime("%Y-%m-%d-%H")
+    want = {(r["folder"], r["line"]) for r in audit.audit_window_text_lines(spark, sf0001).collect()}
+    got = [(r["hour"], r["value"]) for r in lines]
+    assert len(got) == len(set(got)) and set(got) <= want

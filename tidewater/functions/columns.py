@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits: the only text accepted as an integer
 # field.  ``try_cast`` alone would also accept surrounding white space.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Order dates are written year/month/day with a one- or two-digit day.
 ORDER_DATE_PATTERN = "yyyy/MM/d"
-ORDER_DATE_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{1,2}$"
+ORDER_DATE_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{1,2}\z"
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -44,11 +44,6 @@ def split_fields(text: str | Column, sep: str = ",") -> Column:
     return F.split(col_(text), sep, -1)
 
 
-def utf8(binary: str | Column) -> Column:
-    """Bytes of a log record as text; null stays null."""
-    return col_(binary).cast("string")
-
-
 def epoch_ms_to_time(ms: str | Column) -> Column:
     """Epoch milliseconds as a timestamp (an instant, independent of zone)."""
     return F.timestamp_millis(col_(ms))
@@ -91,8 +86,8 @@ def split_tags(text: str | Column) -> Column:
     t = col_(text)
     return (
         F.when(t.isNull() | (t == ""), F.array(F.lit("")))
-        .when(t.rlike("^:+$"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(t, ":+$", ""), ":", -1))
+        .when(t.rlike(r"^:+\z"), F.array().cast("array<string>"))
+        .otherwise(F.split(F.regexp_replace(t, r":+\z", ""), ":", -1))
     )
 
 
@@ -113,18 +108,6 @@ def mentions_any(text: str | Column, terms: list[str]) -> Column:
     return F.coalesce(F.arrays_overlap(word_tokens(text), wanted), F.lit(False))
 
 
-def json_string(value: str | Column, path: str) -> Column:
-    """Text at a JSON path, null when absent."""
-    return F.get_json_object(col_(value), path)
-
-
-def json_int_or_zero(value: str | Column, path: str) -> Column:
-    """Integer at a JSON path, accepting a JSON integer or a string holding a
-    signed digit run; anything else (absent, null, other text, broken JSON)
-    counts as 0."""
-    return F.coalesce(strict_int(F.get_json_object(col_(value), path), "bigint"), F.lit(0).cast("bigint"))
-
-
 def url_host(url: str | Column) -> Column:
     """Host of a URL: text after the first ``://`` up to ``/ ? # :``, lower-cased.
     Null when there is no ``://`` or the host is empty."""
@@ -133,11 +116,6 @@ def url_host(url: str | Column) -> Column:
     return F.when(u.contains("://") & (host != ""), host)
 
 
-def map_lookup(m: str | Column, key: str | Column) -> Column:
-    """Value of ``key`` in a map column, null when absent."""
-    return F.try_element_at(col_(m), col_(key))
-
-
 def format_line(fmt: str, *cols: str | Column) -> Column:
     """printf-style report line, for example ``'%15s  %10s'``."""
     return F.format_string(fmt, *[col_(c) for c in cols])

@@ -75,53 +75,66 @@ def split_decoded(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 _CORRUPT = "_corrupt_record"
 JSON_WHITESPACE = " \t\n\r"
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# One JSON string; members with a null value, with the comma that goes with them.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+NULL_MEMBER = rf',\s*{_STRING}\s*:\s*null(?=\s*[,}}])|{_STRING}\s*:\s*null\s*(?:,|(?=}}))|({_STRING})'
+NULL_IN_MAP = r'"sizes"\s*:\s*\{[^\[\]]*null'
 
-def _post_reader_schema(depth: int) -> T.StructType:
-    s = schemas.post_schema(depth)
-    return T.StructType(s.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
+def _member(text: Column) -> Column:
+    """The text as the only member of an object: the reader then has to find the
+    end of that object right after the value, and reports anything left over."""
+    return F.concat(F.lit('{"v":'), text, F.lit("}"))
 
-def json_object_shape(text: str | Column) -> Column:
-    """The text, trimmed of JSON white space, starts with ``{`` and ends with
-    ``}`` (rules out a second value after the object)."""
-    trimmed = F.trim(col_(text), F.lit(JSON_WHITESPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+
+def holds_one_object(value: str | Column) -> Column:
+    """True when the bytes or text look like one JSON object from the first to
+    the last character; ``parse_object`` then settles the syntax inside."""
+    text = col_(value).cast("string")
+    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
+    single = F.size(F.json_object_keys(_member(text))) == 1
+    return F.coalesce(F.is_valid_utf8(col_(value)) & trimmed.startswith("{") & trimmed.endswith("}") & single, F.lit(False))
+
+
+def parse_object(value: str | Column, fields: str) -> Column:
+    """The named ``fields`` (``name type, ...``) of a payload as a struct; null
+    unless the payload is exactly one valid JSON object."""
+    parsed = F.from_json(_member(col_(value).cast("string")), f"v struct<{fields}>", STRICT_JSON)
+    return F.when(holds_one_object(value), parsed["v"])
 
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    t = col_(text)
-    return F.coalesce(json_object_shape(t) & F.from_json(t, "map<string,string>").isNotNull(), F.lit(False))
+def with_parsed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-element generator, so that a filter on them
+    stays above the parse and each payload is parsed once."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
 def with_post(df: DataFrame, value: str | Column = "value",
               depth: int = schemas.DEFAULT_POST_DEPTH) -> DataFrame:
     """Add ``post`` (the decoded post struct, null unless it decodes) and
     ``decode_error``: null for a good record, else ``null_value``,
-    ``invalid_json`` (not UTF-8 text holding one JSON object) or
-    ``type_mismatch`` (a typed field holds the wrong JSON type)."""
+    ``invalid_json`` (not UTF-8 text holding exactly one JSON object) or
+    ``type_mismatch`` (a typed field holds the wrong JSON type).
+
+    Null entries of maps are left out, as null fields are, so that encoding and
+    decoding again gives the same post.
+    """
     v = col_(value)
-    is_binary = isinstance(df.select(v).schema.fields[0].dataType, T.BinaryType)
-    text = v.cast("string") if is_binary else v
-    utf8_ok = F.is_valid_utf8(v) if is_binary else F.lit(True)
-    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
-    one_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = F.from_json(text, _post_reader_schema(depth),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    checks = F.struct(parsed.alias("_post"), (~utf8_ok | ~one_object).alias("_bad_shape"))
-    out = df.select(*df.columns, F.inline(F.array(checks)))
-    corrupt = F.col(f"_post.{_CORRUPT}").isNotNull()
-    syntax_ok = F.from_json(text, "map<string,string>").isNotNull()
+    text = v.cast("string")
+    text = F.when(text.rlike(NULL_IN_MAP), F.regexp_replace(text, NULL_MEMBER, "$1")).otherwise(text)
+    schema = T.StructType([T.StructField("v", schemas.post_schema(depth)), T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(_member(text), schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT})
+    out = with_parsed(df, _parsed=parsed, _one_object=holds_one_object(v))
+    corrupt = F.col(f"_parsed.{_CORRUPT}").isNotNull()
+    syntax_ok = F.from_json(_member(text), "v string", STRICT_JSON)["v"].isNotNull()
     reason = (F.when(v.isNull(), F.lit("null_value"))
-              .when(F.col("_bad_shape") | F.col("_post").isNull(), F.lit("invalid_json"))
-              .when(corrupt & ~syntax_ok, F.lit("invalid_json"))
+              .when(~F.col("_one_object") | (corrupt & ~syntax_ok), F.lit("invalid_json"))
               .when(corrupt, F.lit("type_mismatch")))
-    fields = [f.name for f in schemas.post_schema(depth).fields]
     return (out.withColumn("decode_error", reason)
-            .withColumn("post", F.when(F.col("decode_error").isNull(),
-                                       F.struct(*[F.col(f"_post.{n}").alias(n) for n in fields])))
-            .drop("_post", "_bad_shape"))
+            .withColumn("post", F.when(F.col("decode_error").isNull(), F.col("_parsed.v")))
+            .drop("_parsed", "_one_object"))
 
 
 def encode_post(post: str | Column) -> Column:
@@ -159,4 +172,4 @@ def post_event_time(timestamp_ms: str | Column) -> Column:
     """Event time of a post from its ``timestamp_ms`` text: null unless the
     text is a run of digits that fits a BIGINT."""
     t = col_(timestamp_ms)
-    return epoch_ms_to_time(F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint")))
+    return epoch_ms_to_time(F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint")))

@@ -1,8 +1,7 @@
 """Batch report transforms over order, vendor, discount and score tables.
 
 Every transform is ``f(df, ..., column names, parameters) -> DataFrame`` and
-runs no action, except ``sized_broadcast``, which counts a lookup table before
-deciding to broadcast it.  Lookups are joined after the fact rows have been
+runs no action.  Lookups are joined after the fact rows have been
 aggregated per lookup key wherever the arithmetic allows, so the join and its
 shuffle see one row per product rather than one per order line.
 """
@@ -16,20 +15,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import col_, parse_order_date, split_tags
 
-# Lookups up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count is one cheap job on the lookup table; above the bound the
-    caller's join falls back to a shuffle join, which adaptive execution can
-    still split if a key is skewed.
-    """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-
-
 def order_value(df: DataFrame, quantity: str = "quantity", rate: str = "rate", out: str = "order_value") -> DataFrame:
     """Add ``quantity * rate``; null when either is null."""
     return df.withColumn(out, F.col(quantity) * F.col(rate))
@@ -114,15 +99,17 @@ def with_discount(orders: DataFrame, discounts: DataFrame, product: str = "produ
     """Add ``discount`` from a lookup keyed by product (keys must be unique).
 
     A product without a lookup row fails the job (``on_missing='error'``),
-    takes ``default_rate`` (``'default'``) or drops out (``'drop'``).
+    takes ``default_rate`` (``'default'``) or drops out (``'drop'``).  The failure
+    comes from a filter, so it strikes whatever columns are read, and when rows
+    are only counted.  Spark broadcasts the lookup while its size allows.
     """
-    lookup = sized_broadcast(discounts.select(product, F.col(discount).alias("_d"), F.lit(True).alias("_hit")))
+    lookup = discounts.select(product, F.col(discount).alias("_d"), F.lit(True).alias("_hit"))
     how = "inner" if on_missing == "drop" else "left"
     joined = orders.join(lookup, product, how)
     if on_missing == "error":
-        d = F.when(F.col("_hit").isNull(),
-                   F.raise_error(F.concat(F.lit("no discount for product "), F.coalesce(F.col(product), F.lit("null")))))\
-            .otherwise(F.col("_d"))
+        problem = F.concat(F.lit("no discount for product "), F.coalesce(F.col(product), F.lit("null")))
+        joined = joined.where(F.when(F.col("_hit").isNull(), F.raise_error(problem).cast("boolean")).otherwise(F.lit(True)))
+        d = F.col("_d")
     elif on_missing == "default":
         d = F.when(F.col("_hit").isNull(), F.lit(default_rate)).otherwise(F.col("_d"))
     else:

@@ -10,6 +10,8 @@ from tidewater.operators.ordered import chunk_rows, running_max
 
 MAIN_TAG = "Stream-1"
 SIDE_TAG = "Stream-2"
+MAIN_LABEL = "Customer Records in Trail"
+SIDE_LABEL = "Sales Rep Records in Trail"
 
 
 def split_by(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
@@ -23,6 +25,12 @@ def is_customer(entity: str | Column = "entity") -> Column:
     return col_(entity).eqNullSafe(F.lit("Customer"))
 
 
+def labelled_branches(events: DataFrame, entity: str = "entity") -> DataFrame:
+    """Every event with the label under which its branch is monitored."""
+    label = F.when(is_customer(entity), F.lit(MAIN_LABEL)).otherwise(F.lit(SIDE_LABEL))
+    return events.withColumn("label", label)
+
+
 def merge_tagged(main: DataFrame, side: DataFrame, main_cols: list[str], side_cols: list[str],
                  main_tag: str = MAIN_TAG, side_tag: str = SIDE_TAG) -> DataFrame:
     """Bag union of two branches of different shape, each row tagged with its

@@ -151,3 +151,42 @@ SELECT "user", CAST(event_time AS DATE) AS day, count(*) AS events,
        min(event_time) AS first_event, max(event_time) AS last_event
 FROM ({DECODED_DISTINCT_ACTIVITY_SQL}) GROUP BY 1, 2
 """
+
+
+def activity_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions from a login to the next logout, with their length and views.
+
+    Of repeated deliveries the first counts.  Views are numbered by one ordered
+    scan; a second one, over logins and logouts only, pairs each logout with the
+    record before it, and the difference of the two numbers is the session's views.
+    """
+    records = read_table(spark, data_dir, "activity_log")
+    first = F.min_by(F.struct("partition", "offset", "value"), F.struct("timestamp", "partition", "offset")).alias("first")
+    once = (records.groupBy("key", F.sha2("value", 256).alias("digest")).agg(first, F.min("timestamp").alias("timestamp"))
+            .select("first.*", "timestamp"))
+    events = decode_records(once)[0].select("user", "action", *RECORD_ORDER)
+    views = F.col("action").isin("viewVideo", "viewLink", "viewReview").cast("int")
+    chunked = ordered.chunk_rows(events.withColumn("view", views), ["user"], RECORD_ORDER)
+    counted = ordered.running_sum(chunked, ["user"], RECORD_ORDER, "view", "views")
+    doors = counted.where(F.col("action").isin("login", "logout")).select("user", "action", "views", *RECORD_ORDER)
+    pairs = ordered.previous_row(ordered.chunk_rows(doors, ["user"], RECORD_ORDER), ["user"], RECORD_ORDER,
+                                 ["action", "event_time", "views"], prefix="last_")
+    return (pairs.where("action = 'logout' AND last_action = 'login'")
+            .select("partition", "offset", "user", F.col("last_event_time").alias("session_start"),
+                    F.col("event_time").alias("session_end"),
+                    (time_to_epoch_ms("event_time") - time_to_epoch_ms("last_event_time")).alias("length_ms"),
+                    (F.col("views") - F.col("last_views")).alias("views")))
+
+
+_FIRST_DELIVERIES = """(SELECT * FROM activity_log
+  QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") = 1)"""
+ACTIVITY_SESSION_LENGTHS_SQL = f"""
+WITH e AS (SELECT *, sum(CASE WHEN action IN ('viewVideo', 'viewLink', 'viewReview') THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY "user" ORDER BY event_time, id, "partition", "offset") AS v
+           FROM ({_sql_decoded(_FIRST_DELIVERIES)})),
+d AS (SELECT *, lag(action) OVER w AS last_action, lag(event_time) OVER w AS session_start, lag(v) OVER w AS last_v
+      FROM e WHERE action IN ('login', 'logout') WINDOW w AS (PARTITION BY "user" ORDER BY event_time, id, "partition", "offset"))
+SELECT "partition", "offset", "user", session_start, event_time AS session_end,
+       epoch_ms(event_time) - epoch_ms(session_start) AS length_ms, CAST(v - last_v AS BIGINT) AS views
+FROM d WHERE action = 'logout' AND last_action = 'login'
+"""

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import time_to_epoch_ms, utc_hour
 from tidewater.operators import ordered, routing, windows
 from tidewater.operators.decode import AUDIT_COLUMNS, split_decoded, with_audit
+from tidewater.plans.activity import DECODED_ACTIVITY_SQL, activity_events
+from tidewater.sinks.text import hour_folder
 from tidewater.sources.tables import read_table
 
 FILE_KEY = ["file_name", "line_no"]
@@ -113,12 +115,18 @@ GROUP BY w
 """
 
 
-def window_count_lines(counts: DataFrame) -> DataFrame:
-    """A window count as the text line the file job writes:
-    ``<first event ms>,<window start>,<window end>,<events>``."""
-    return counts.select(F.concat_ws(",", time_to_epoch_ms("first_event").cast("string"),
-                                     F.col("window_start").cast("string"), F.col("window_end").cast("string"),
-                                     F.col("events").cast("string")).alias("line"), "window_start")
+def audit_window_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the five-second window job writes, with their hour folder."""
+    counts = audit_file_window_counts(spark, data_dir)
+    return counts.select(hour_folder("window_start").alias("folder"), windows.count_line("first_event", "events").alias("line"))
+
+
+AUDIT_WINDOW_TEXT_LINES_SQL = f"""
+SELECT strftime(epoch_ms(w), '%Y-%m-%d--%H') AS folder,
+       '(' || min(epoch_ms(event_time)) || ',' || count(*) || ')' AS line
+FROM (SELECT *, floor(epoch_ms(event_time) / 5000)::BIGINT * 5000 AS w FROM ({DECODED_FILE_EVENTS_SQL}))
+GROUP BY w
+"""
 
 
 def audit_sliding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +205,7 @@ FROM ({DECODED_TOPIC_EVENTS_SQL}) GROUP BY 1, 2
 """
 
 
-def audit_hourly_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def audit_hourly_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per UTC hour (HyperLogLog++, relative
     standard deviation ``rsd``): a fixed-size sketch per hour, merged across
     tasks, instead of a shuffle of every (hour, user) pair."""
@@ -267,8 +275,73 @@ FROM d WHERE previous_time IS NOT NULL AND epoch_ms(event_time) - epoch_ms(previ
 """
 
 
+def audit_login_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every topic event, whether its user was logged in then, and since when.
+
+    Logins, logouts and audit events go through one ordered scan per user; at equal
+    times the activity comes first.  The latest login or logout is the greatest by
+    (event time, id, partition, offset), so a running maximum carries it along.
+    """
+    audit = topic_events(spark, data_dir).select("user", "event_time", F.lit(1).alias("kind"), "partition", "offset", "operation")
+    seen = F.struct("event_time", "id", "partition", "offset", "action").alias("seen")
+    activity = (activity_events(spark, data_dir).where(F.col("action").isin("login", "logout"))
+                .select("user", "event_time", F.lit(0).alias("kind"), seen))
+    order = ["event_time", "kind"]
+    chunked = ordered.chunk_rows(audit.unionByName(activity, allowMissingColumns=True), ["user"], order)
+    state = ordered.running_max(chunked, ["user"], order, "seen", "last_seen").where("kind = 1")
+    logged_in = F.coalesce(F.col("last_seen.action") == "login", F.lit(False))
+    return state.select("partition", "offset", "user", "operation", "event_time", logged_in.alias("logged_in"),
+                        F.when(logged_in, F.col("last_seen.event_time")).alias("login_time"))
+
+
+AUDIT_LOGIN_STATE_SQL = f"""
+WITH a AS ({DECODED_TOPIC_EVENTS_SQL}), s AS (SELECT * FROM ({DECODED_ACTIVITY_SQL}) WHERE action IN ('login', 'logout')),
+j AS (SELECT a."partition", a."offset", a."user", a.operation, a.event_time, s.action, s.event_time AS since,
+             row_number() OVER (PARTITION BY a."partition", a."offset"
+                                ORDER BY s.event_time DESC, s.id DESC, s."partition" DESC, s."offset" DESC) AS n
+      FROM a LEFT JOIN s ON a."user" = s."user" AND s.event_time <= a.event_time)
+SELECT "partition", "offset", "user", operation, event_time, coalesce(action = 'login', false) AS logged_in,
+       CASE WHEN action = 'login' THEN since END AS login_time
+FROM j WHERE n = 1
+"""
+
+
+def audit_trail_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds as one trail: each distinct event once, with how many file lines
+    and topic records hold it."""
+    feeds = [file_events(spark, data_dir).select(*AUDIT_COLUMNS, F.lit(1).alias("file"), F.lit(0).alias("topic")),
+             topic_events(spark, data_dir).select(*AUDIT_COLUMNS, F.lit(0).alias("file"), F.lit(1).alias("topic"))]
+    return (feeds[0].unionByName(feeds[1]).groupBy(*AUDIT_COLUMNS)
+            .agg(F.sum("file").alias("file_lines"), F.sum("topic").alias("topic_records")))
+
+
+_SQL_AUDIT_COLUMNS = 'id, "user", entity, operation, event_time, duration, "count"'
+AUDIT_TRAIL_MERGED_SQL = f"""
+SELECT {_SQL_AUDIT_COLUMNS}, CAST(sum(f) AS BIGINT) AS file_lines, CAST(sum(1 - f) AS BIGINT) AS topic_records
+FROM (SELECT {_SQL_AUDIT_COLUMNS}, 1 AS f FROM ({DECODED_FILE_EVENTS_SQL})
+      UNION ALL SELECT {_SQL_AUDIT_COLUMNS}, 0 FROM ({DECODED_TOPIC_EVENTS_SQL}))
+GROUP BY ALL
+"""
+
+
 # ------------------------------------------------------------------ routing
 
+def audit_branch_rates(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFrame:
+    """Events of both branches of the entity split per window of arrival."""
+    branches = routing.labelled_branches(file_events(spark, data_dir))
+    return (windows.tumbling_count(branches, "arrival", seconds, keys=["label"], count_col="records")
+            .select("label", "window_start", "window_end", "records"))
+
+
+AUDIT_BRANCH_RATES_SQL = f"""
+SELECT label, epoch_ms(w) AS window_start, epoch_ms(w + 5000) AS window_end, count(*) AS records
+FROM (SELECT CASE WHEN entity = 'Customer' THEN 'Customer Records in Trail' ELSE 'Sales Rep Records in Trail' END AS label,
+             floor(epoch_ms(arrival) / 5000)::BIGINT * 5000 AS w
+      FROM ({DECODED_FILE_EVENTS_SQL}))
+GROUP BY label, w
+"""
+
+
 def audit_entity_split_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer events (main) and all others (side) merged as a tagged
     stream of (user, 1)."""

@@ -14,8 +14,9 @@ over the tables as views; the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import parse_order_date
@@ -44,17 +45,17 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_order_intake(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed good rows, raw bad rows) of distinct raw order rows.
 
-    A row is bad when its date does not parse or quantity or rate is null.
+    ``raw`` may hold numbers or, from a CSV file, their text.  A row is bad when its
+    date does not parse or order id, quantity or rate is null or no number.
     Repeated identical rows collapse to one; rows sharing an order id but
     differing elsewhere are all kept.
     """
-    distinct = raw.select(*RAW_ORDER_COLUMNS).distinct().withColumn("_day", parse_order_date("order_date"))
-    good_cond = F.col("_day").isNotNull() & F.col("quantity").isNotNull() & F.col("rate").isNotNull()
-    good = distinct.where(good_cond).select(
-        F.col("order_id").cast("bigint"), "customer", "product", F.col("_day").alias("order_date"),
-        F.col("quantity").cast("int"), F.col("rate").cast("double"), "tags")
-    bad = distinct.where(~good_cond).drop("_day")
-    return good, bad
+    distinct = raw.select(*RAW_ORDER_COLUMNS).distinct()
+    typed = {"order_id": F.col("order_id").try_cast("bigint"), "order_date": parse_order_date("order_date"),
+             "quantity": F.col("quantity").try_cast("int"), "rate": F.col("rate").try_cast("double")}
+    fits = reduce(lambda a, b: a & b, [c.isNotNull() for c in typed.values()])
+    good = distinct.where(fits).select(*[typed.get(c, F.col(c)).alias(c) for c in RAW_ORDER_COLUMNS])
+    return good, distinct.where(~fits)
 
 
 def order_intake_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def product_list_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write catalog product names as text lines (replacing earlier output)
     and return the lines read back from the folder."""
     target = out_dir or run_folder(spark, "product_list_export")
-    write_lines(read_table(spark, data_dir, "product_discounts", spread=False), "product", target)
+    write_lines(read_table(spark, data_dir, "product_discounts"), "product", target)
     return spark.read.text(target).select(F.col("value").alias("line"))
 
 
@@ -94,7 +95,7 @@ PRODUCT_LIST_EXPORT_SQL = "SELECT product AS line FROM product_discounts"
 
 def vendor_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor lookup rows per vendor (repeats counted, null vendor included)."""
-    return reports.count_per(read_table(spark, data_dir, "product_vendor", spread=False), "vendor", "products")
+    return reports.count_per(read_table(spark, data_dir, "product_vendor"), "vendor", "products")
 
 
 def vendor_report(counts: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ VENDOR_PRODUCT_COUNTS_SQL = "SELECT vendor, count(*) AS products FROM product_ve
 
 def vendor_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered quantity per vendor over the order-vendor join on product."""
-    return reports.items_per_vendor(_orders(spark, data_dir), read_table(spark, data_dir, "product_vendor", spread=False))
+    return reports.items_per_vendor(_orders(spark, data_dir), read_table(spark, data_dir, "product_vendor"))
 
 
 VENDOR_ITEM_TOTALS_SQL = """
@@ -120,7 +121,7 @@ GROUP BY v.vendor
 def discounted_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row's value after its product's discount; a product with
     no discount fails the job."""
-    orders = reports.with_discount(_orders(spark, data_dir), read_table(spark, data_dir, "product_discounts", spread=False))
+    orders = reports.with_discount(_orders(spark, data_dir), read_table(spark, data_dir, "product_discounts"))
     return orders.select("order_id", "product",
                          (F.col("quantity") * F.col("rate") * (F.lit(1.0) - F.col("discount"))).alias("discounted_value"))
 
@@ -138,12 +139,12 @@ def vendor_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     product before meeting the vendor rows, so the vendor join is product-sized.
     """
     good, _ = split_order_intake(_orders(spark, data_dir))
-    valued = reports.with_discount(good, read_table(spark, data_dir, "product_discounts", spread=False), on_missing="drop")
+    valued = reports.with_discount(good, read_table(spark, data_dir, "product_discounts"), on_missing="drop")
     per_product = (valued.groupBy("product").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("quantity") * F.col("rate")).alias("_gross"),
         F.sum(F.col("quantity") * F.col("rate") * (F.lit(1.0) - F.col("discount"))).alias("_net")))
-    vendors = read_table(spark, data_dir, "product_vendor", spread=False).select("product", "vendor")
+    vendors = read_table(spark, data_dir, "product_vendor").select("product", "vendor")
     return (vendors.join(per_product, "product", "inner")
             .groupBy("vendor")
             .agg(F.sum("_n").cast("bigint").alias("lines"), F.sum("_gross").alias("gross"),
@@ -166,8 +167,8 @@ GROUP BY v.vendor
 def product_vendor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog product: vendor rows and distinct non-null vendors (0 and 0
     for a product without vendor rows)."""
-    catalog = read_table(spark, data_dir, "product_discounts", spread=False).select("product")
-    per_product = (read_table(spark, data_dir, "product_vendor", spread=False).groupBy("product")
+    catalog = read_table(spark, data_dir, "product_discounts").select("product")
+    per_product = (read_table(spark, data_dir, "product_vendor").groupBy("product")
                    .agg(F.count(F.lit(1)).alias("vendor_rows"), F.count_distinct("vendor").alias("vendors")))
     return (catalog.join(per_product, "product", "left")
             .select("product", F.coalesce("vendor_rows", F.lit(0)).cast("bigint").alias("vendor_rows"),
@@ -290,3 +291,28 @@ SELECT customer, count(DISTINCT order_id) AS orders, count(*) AS lines,
 FROM (SELECT DISTINCT * FROM purchase_orders)
 GROUP BY customer
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` others that most of its customers also bought.
+
+    Customers are first reduced to the distinct products they bought, so a customer
+    adds at most one pair for each two products of the catalog.
+    """
+    bought = _orders(spark, data_dir).select("customer", "product").distinct()
+    also = bought.select("customer", F.col("product").alias("other_product"))
+    pairs = (bought.join(also, "customer").where("product <> other_product")
+             .groupBy("product", "other_product").agg(F.count(F.lit(1)).alias("customers")))
+    best = Window.partitionBy("product").orderBy(F.col("customers").desc(), "other_product")
+    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("product", "rank", "other_product", "customers"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer, product FROM purchase_orders),
+p AS (SELECT b.product, o.product AS other_product, count(*) AS customers
+      FROM b JOIN b AS o ON b.customer = o.customer AND b.product <> o.product GROUP BY 1, 2)
+SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY customers DESC, other_product) AS INTEGER) AS rank,
+       other_product, customers
+FROM p QUALIFY row_number() OVER (PARTITION BY product ORDER BY customers DESC, other_product) <= 10
+"""

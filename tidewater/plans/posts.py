@@ -10,15 +10,16 @@ greatest (append time, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import (json_int_or_zero, mentions_any, routing_key, url_host, utc_date,
-                                         utc_hour)
-from tidewater.operators import windows
-from tidewater.operators.decode import (encode_post, flat_post_columns, is_json_object, json_object_shape,
-                                        post_event_time, with_post)
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.functions.columns import mentions_any, routing_key, strict_int, url_host, utc_date, utc_hour
+from tidewater.operators import ordered, windows
+from tidewater.operators.decode import (encode_post, flat_post_columns, parse_object, post_event_time, with_parsed,
+                                        with_post)
+from tidewater.session import stored
 from tidewater.sources.tables import read_table
 
 # Terms the post ingest keeps, as configured for the feed.
@@ -42,8 +43,8 @@ def latest_per_id(posts: DataFrame, id_col: Column, fields: dict[str, Column],
     """Per id, ``fields`` of the record with the greatest ``order`` values,
     and ``versions`` (records with that id).
 
-    One hash aggregation with ``max_by``: partial aggregation keeps one
-    candidate per id and task, so no sort and no window are needed.
+    One aggregation with ``max_by``: partial aggregation keeps one candidate per
+    id and task, so a post that arrives often is shuffled once per task.
     """
     order = order or ARRIVAL_ORDER
     winner = F.max_by(F.struct(*[c.alias(n) for n, c in fields.items()]), F.struct(*order))
@@ -80,12 +81,14 @@ def tweet_reencode(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_posts(spark, data_dir).select("partition", "offset", encode_post("post").alias("value"))
 
 
-def ingest_posts(raw: DataFrame, terms: list[str] | None = None, value: str = "value") -> tuple[DataFrame, DataFrame]:
+def ingest_posts(raw: DataFrame, terms: list[str] | None = None, value: str = "value",
+                 threshold: int = FOLLOWER_THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """The ingest step: (kept keyed records, quarantined records).
 
     Records that do not decode are quarantined with the reason; decoded posts
     whose text holds a term as a whole token (any case) are kept, keyed by
-    ``<author location>_<terms>`` and re-encoded without null fields.
+    ``<author location>_<terms>`` and re-encoded without null fields.  They are
+    ``important`` when their author has more than ``threshold`` followers.
     """
     terms = terms or DEFAULT_TERMS
     d = with_post(raw, value)
@@ -93,14 +96,31 @@ def ingest_posts(raw: DataFrame, terms: list[str] | None = None, value: str = "v
     kept = (d.where(F.col("decode_error").isNull() & mentions_any(F.col("post.text"), terms))
             .select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
                     F.col("post.id_str").alias("id_str"),
-                    routing_key(F.col("post.user.location"), terms).alias("key"),
-                    encode_post("post").alias("value")))
+                    routing_key(F.col("post.user.location"), terms).alias("key"), encode_post("post").alias("value"),
+                    F.coalesce(F.col("post.user.followers_count") > threshold, F.lit(False)).alias("important"), "timestamp"))
     return kept, bad
 
 
 def tweet_ingest_publish(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
     """Keyed, re-encoded posts that mention a term, ready to publish."""
-    return ingest_posts(read_table(spark, data_dir, "tweet_log"), terms)[0]
+    return ingest_posts(read_table(spark, data_dir, "tweet_log"), terms)[0].drop("important", "timestamp")
+
+
+def keyword_post_delivery(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """The search index after a run of the whole post chain: per id the latest
+    post that mentions a term, with its record and whether it was forwarded as
+    important, and the stored documents that no such post replaces.
+
+    ``streaming.jobs.start_post_delivery`` runs the chain on a stream.
+    """
+    kept, _ = ingest_posts(read_table(spark, data_dir, "tweet_log"), terms)
+    new = kept.select("id_str", F.col("value").cast("string").alias("doc"), "src_partition", "src_offset", "important",
+                      "timestamp", F.lit(True).alias("new"))
+    old = read_table(spark, data_dir, "tweet_index").select("id_str", "doc", F.lit(False).alias("new"))
+    columns = ["src_partition", "src_offset", "important", "doc"]
+    return (latest_per_id(new.unionByName(old, allowMissingColumns=True), F.col("id_str"), {c: F.col(c) for c in columns},
+                          ["new", "timestamp", "src_partition", "src_offset"])
+            .select(F.col("id").alias("id_str"), *columns))
 
 
 def tweet_consumer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +136,8 @@ def tweet_consumer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def follower_count(value: str | Column) -> Column:
     """``user.followers_count`` of a raw JSON payload: a JSON integer or a
     digit string; 0 for anything else, broken JSON included."""
-    text = (F.col(value) if isinstance(value, str) else value).cast("string")
-    return F.when(is_json_object(text), json_int_or_zero(text, "$.user.followers_count")).otherwise(F.lit(0).cast("bigint"))
+    count = parse_object(value, "user struct<followers_count:string>")["user"]["followers_count"]
+    return F.coalesce(strict_int(count, "bigint"), F.lit(0).cast("bigint"))
 
 
 def popular_posts(records: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:
@@ -163,26 +183,21 @@ FROM tweet_log GROUP BY 1
 def document_id(value: str | Column) -> Column:
     """The JSON string at top-level ``id_str`` of a raw payload; null when the
     payload is not a JSON object or ``id_str`` is absent or not a string."""
-    text = (F.col(value) if isinstance(value, str) else value).cast("string")
-    v = F.try_parse_json(text)
-    field = F.variant_get(v, "$.id_str", "variant")
-    is_string = F.schema_of_variant(field) == F.lit("STRING")
-    ok = json_object_shape(text) & v.isNotNull() & F.coalesce(is_string, F.lit(False))
-    return F.when(ok, F.variant_get(v, "$.id_str", "string"))
+    field = parse_object(value, "id_str variant")["id_str"]
+    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
 
 
-def upsert_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
+def upsert_documents(documents: DataFrame, records: DataFrame) -> DataFrame:
     """Documents after upserting ``records``: per id the record with the
     greatest (append time, partition, offset) replaces the stored document;
     stored documents without a record stay.  Idempotent: replaying records
     gives the same result."""
-    with_id = records.select(document_id("value").alias("id_str"), F.col("value").cast("string").alias("doc"),
-                             *ARRIVAL_ORDER).where(F.col("id_str").isNotNull())
-    winners = latest_per_id(with_id, F.col("id_str"), {"doc": F.col("doc")}).select(
-        F.col("id").alias("id_str"), "doc", F.lit(True).alias("from_log"))
-    kept = (stored.select("id_str", "doc").join(winners.select("id_str"), "id_str", "left_anti")
-            .withColumn("from_log", F.lit(False)))
-    return winners.unionByName(kept)
+    new = with_parsed(records, id_str=document_id("value")).select(
+        "id_str", F.col("value").cast("string").alias("doc"), F.lit(True).alias("from_log"), *ARRIVAL_ORDER)
+    old = documents.select("id_str", "doc", F.lit(False).alias("from_log"))
+    return (latest_per_id(new.unionByName(old, allowMissingColumns=True), F.col("id_str"),
+                          {"doc": F.col("doc"), "from_log": F.col("from_log")}, ["from_log", *ARRIVAL_ORDER])
+            .select(F.col("id").alias("id_str"), "doc", "from_log"))
 
 
 def tweet_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,8 +247,6 @@ def hashtag_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most used hashtags per UTC day (ties by hashtag text)."""
-    from pyspark.sql import Window
-
     h = _hashtag_posts(spark, data_dir)
     counts = h.groupBy(utc_date("event_time").alias("day"), "hashtag").agg(F.count(F.lit(1)).alias("posts"))
     w = Window.partitionBy("day").orderBy(F.col("posts").desc(), F.col("hashtag").asc())
@@ -258,11 +271,11 @@ def retweet_counts_per_original(spark: SparkSession, data_dir: str) -> DataFrame
     """Distinct current posts retweeting each original, and whether the
     original itself is a current post."""
     cur = current_posts(spark, data_dir, {"original_id": F.col("post.retweeted_status.id")})
-    counts = (cur.where(F.col("original_id").isNotNull()).groupBy("original_id")
-              .agg(F.count_distinct("id").alias("retweets")))
-    present = cur.select(F.col("id").alias("original_id"), F.lit(True).alias("_present"))
-    return (counts.join(present, "original_id", "left")
-            .select("original_id", "retweets", F.coalesce("_present", F.lit(False)).alias("original_in_log")))
+    roles = F.array(F.struct(F.col("id").alias("original_id"), F.lit(0).alias("retweet")),
+                    F.struct(F.col("original_id"), F.lit(1).alias("retweet")))
+    return (cur.select(F.inline(roles)).where(F.col("original_id").isNotNull()).groupBy("original_id")
+            .agg(F.sum("retweet").alias("retweets"), (F.min("retweet") == 0).alias("original_in_log"))
+            .where(F.col("retweets") > 0))
 
 
 def tweet_language_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,52 +327,111 @@ def tweet_name_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 5000)
     return windows.session_summary(p, "user_name", "event_time", gap_ms, count_col="posts")
 
 
-def approx_distinct_authors_hourly(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_authors_hourly(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct authors per UTC hour (HyperLogLog++ sketches)."""
     p = _timed_posts(spark, data_dir).where(F.col("user_id").isNotNull())
     return p.groupBy(utc_hour("event_time").alias("hour")).agg(
         F.approx_count_distinct("user_id", rsd).alias("authors"))
 
 
+def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which an author's name, handle and location stayed the same, as
+    the current posts show them, in order of event time and id.
+
+    Ordered scans find where the profile changes and number the periods, so an
+    author with very many posts is spread over many tasks.
+    """
+    profile = ["name", "screen_name", "location"]
+    cur = current_posts(spark, data_dir, {
+        "user_id": F.col("post.user.id"), "event_time": post_event_time(F.col("post.timestamp_ms")),
+        **{c: F.col(f"post.user.{c}") for c in profile}}).drop("versions")
+    order = ["event_time", "id"]
+    chunked = ordered.chunk_rows(cur.where("user_id IS NOT NULL AND event_time IS NOT NULL"), ["user_id"], order)
+    before = ordered.previous_row(chunked, ["user_id"], order, ["id", *profile], prefix="last_")
+    same = F.col("last_id").isNotNull()
+    for c in profile:
+        same = same & F.col(c).eqNullSafe(F.col(f"last_{c}"))
+    marked = before.withColumn("opens", (~same).cast("int"))
+    numbered = ordered.running_sum(marked, ["user_id"], order, "opens", "period")
+    first = F.min_by(F.struct("id", *profile), F.struct(*order)).alias("first")
+    periods = (numbered.groupBy("user_id", "period")
+               .agg(first, F.min("event_time").alias("valid_from"), F.count(F.lit(1)).alias("posts")))
+    after = periods.select("user_id", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return (periods.join(after, ["user_id", "period"], "left")
+            .select("user_id", F.col("first.id").alias("first_post_id"), *[F.col(f"first.{c}").alias(c) for c in profile],
+                    "valid_from", "valid_to", "posts"))
+
+
+def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """``author_id, retweeters, influence`` from ``u, v, weight`` rows (u retweets v).
+
+    Influence is the fixed point of weighted PageRank, whose sum is 1; authors who
+    retweet nobody pass their share on to all.  Rounds stop once no author's value
+    changes by more than ``tolerance`` of itself.
+    """
+    edges = stored(edges.join(edges.groupBy("u").agg(F.sum("weight").alias("total")), "u")
+                   .select("u", "v", (F.col("weight") / F.col("total")).alias("share")), "influence-edges")
+    authors = edges.select(F.explode(F.array("u", "v")).alias("author_id")).distinct()
+    retweeters = edges.groupBy(F.col("v").alias("author_id")).agg(F.count("*").alias("retweeters"))
+    givers = edges.select(F.col("u").alias("author_id"), F.lit(True).alias("gives")).distinct()
+    ranks = stored(authors.join(retweeters, "author_id", "left").join(givers, "author_id", "left")
+                   .select("author_id", F.coalesce("retweeters", F.lit(0)).alias("retweeters"),
+                           F.coalesce("gives", F.lit(False)).alias("gives"), F.lit(1.0).alias("influence")), "influence")
+    n = ranks.count()
+    ranks, change = ranks.withColumn("influence", F.lit(1.0 / max(1, n))), 1.0
+    while n and change > tolerance:
+        idle = ranks.where(~F.col("gives")).agg(F.sum("influence")).first()[0] or 0.0
+        base = (1 - damping) / n + damping * idle / n
+        given = (edges.join(ranks.select(F.col("author_id").alias("u"), "influence"), "u")
+                 .groupBy(F.col("v").alias("author_id")).agg(F.sum(F.col("share") * F.col("influence")).alias("given")))
+        new = F.lit(base) + damping * F.coalesce("given", F.lit(0.0))
+        ranks = stored(ranks.withColumnRenamed("influence", "before").join(given, "author_id", "left")
+                       .select("author_id", "retweeters", "gives", new.alias("influence"),
+                               F.abs(new / F.col("before") - 1).alias("change")), "influence")
+        change = ranks.agg(F.max("change")).first()[0]
+    return ranks.select("author_id", "retweeters", "influence")
+
+
+def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every author in the network of retweets between authors."""
+    cur = current_posts(spark, data_dir, {"u": F.col("post.user.id"), "v": F.col("post.retweeted_status.user.id")})
+    return influence_rank(cur.where("u <> v").groupBy("u", "v").agg(F.count(F.lit(1)).alias("weight")))
+
+
 # ------------------------------------------------------------------ reply threads
 
-def thread_roots(posts: DataFrame, id_col: str = "id", parent_col: str = "in_reply_to",
-                 max_rounds: int | None = None) -> DataFrame:
+def thread_roots(posts: DataFrame, id_col: str = "id", parent_col: str = "in_reply_to") -> DataFrame:
     """Root and depth of every post's reply thread by pointer jumping.
 
-    Each round joins every post's current ancestor pointer with that
-    ancestor's own pointer, doubling the distance covered, so a thread of
-    depth d resolves in about log2(d) rounds of distributed joins.  Each round
-    is checkpointed to the shared checkpoint folder, which keeps the plan
-    short and the rounds restartable.  Links to posts outside the input end a
-    thread (``parent_missing``).  Cycles never resolve; they stop after
-    ``max_rounds`` (by default enough rounds for any chain of the input's
-    size), leaving their roots unspecified.
+    Posts without a parent in the input are settled at once.  In each round every
+    open post looks at the post it points to: a settled one settles it, an open
+    one passes on its own pointer, which doubles the distance covered.  A thread
+    of depth d thus takes about log2(d) rounds over the posts still open, each
+    stored in the shared folder.  Once a round settles nothing, what is left hangs
+    on a cycle: those posts have a null root and depth.
     """
-    spark = posts.sparkSession
-    ensure_checkpoint_dir(spark)
-    base = posts.select(F.col(id_col).alias("id"), F.col(parent_col).alias("reply_to"))
-    ids = base.select(F.col("id").alias("_pid"))
-    linked = (base.join(ids, base["reply_to"] == ids["_pid"], "left")
-              .select("id", "reply_to", F.col("_pid").alias("parent")))
-    state = linked.select("id", F.coalesce("parent", "id").alias("anc"),
-                          F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth")).checkpoint(eager=True)
-    if max_rounds is None:
-        max_rounds = max(1, int(state.count()).bit_length() + 1)
-    for _ in range(max_rounds):
-        nxt = state.alias("s").join(state.alias("a"), F.col("s.anc") == F.col("a.id"), "left").select(
-            F.col("s.id").alias("id"), F.coalesce(F.col("a.anc"), F.col("s.anc")).alias("anc"),
-            (F.col("s.depth") + F.coalesce(F.col("a.depth"), F.lit(0))).alias("depth"),
-            (F.coalesce(F.col("a.anc"), F.col("s.anc")) != F.col("s.anc")).alias("_moved"))
-        nxt = nxt.checkpoint(eager=True)
-        moved = nxt.where("_moved").limit(1).count()
-        state = nxt.drop("_moved")
-        if moved == 0:
+    links = posts.select(F.col(id_col).alias("id"), F.col(parent_col).alias("reply_to"))
+    parents = links.select(F.col("id").alias("parent"))
+    links = stored(links.join(parents, links["reply_to"] == parents["parent"], "left"), "thread-links")
+    settled = links.where("parent IS NULL").select("id", F.col("id").alias("root_id"), F.lit(0).alias("depth"),
+                                                   F.col("reply_to").isNotNull().alias("parent_missing"))
+    done = [settled]
+    left = links.where("parent IS NOT NULL").select("id", F.col("parent").alias("points_to"), F.lit(1).alias("steps"))
+    while True:
+        roots = settled.select(F.col("id").alias("points_to"), "root_id", F.col("depth").alias("further"), "parent_missing")
+        jumps = left.select(F.col("id").alias("points_to"), F.col("points_to").alias("next"), F.col("steps").alias("more"))
+        moved = stored(left.join(roots, "points_to", "left").join(jumps, "points_to", "left").select(
+            "id", "root_id", (F.col("steps") + F.coalesce("further", "more", F.lit(0))).alias("steps"), "parent_missing",
+            F.coalesce("next", "points_to").alias("points_to")), "thread-round")
+        new = moved.where("root_id IS NOT NULL").select("id", "root_id", F.col("steps").alias("depth"), "parent_missing")
+        left = moved.where("root_id IS NULL").select("id", "points_to", "steps")
+        if new.isEmpty():
             break
-    roots = linked.select(F.col("id").alias("_rid"), F.col("reply_to").alias("_root_reply_to"))
-    return (state.join(roots, state["anc"] == roots["_rid"], "left")
-            .select("id", F.col("anc").alias("root_id"), F.col("depth").cast("int"),
-                    F.col("_root_reply_to").isNotNull().alias("parent_missing")))
+        done.append(new)
+        settled = reduce(DataFrame.unionByName, done)
+    hanging = left.select("id", F.lit(None).cast("bigint").alias("root_id"), F.lit(None).cast("int").alias("depth"),
+                          F.lit(False).alias("parent_missing"))
+    return settled.unionByName(hanging)
 
 
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ GROUP BY subject, top_score
 def score_subject_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject (trimmed, lower-cased): rows, distinct students and test and
     class score statistics."""
-    df = _scores(spark, data_dir).withColumn("subject", F.lower(F.trim("subject")))
+    df = _scores(spark, data_dir).withColumn("subject", F.lower(F.regexp_replace("subject", r"^\s+|\s+\z", "")))
     return df.groupBy("subject").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("student").alias("students"),
         F.avg("test_score").alias("mean_test"), F.min("test_score").alias("min_test"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import time_to_epoch_ms, utc_hour
 from tidewater.operators import windows
-from tidewater.operators.decode import is_json_object, post_event_time, with_activity, with_audit
+from tidewater.operators.decode import parse_object, post_event_time, with_activity, with_audit, with_parsed
 from tidewater.plans.activity import DECODED_ACTIVITY_SQL
 from tidewater.plans.audit import DECODED_TOPIC_EVENTS_SQL, file_lines
 from tidewater.sources.tables import read_table
@@ -106,12 +106,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_ms: int = 60000
 
     audit = with_audit(read_table(spark, data_dir, "audit_log"), F.col("value").cast("string"))
     activity = with_activity(read_table(spark, data_dir, "activity_log"), F.col("value").cast("string"))
-    posts = read_table(spark, data_dir, "tweet_log").withColumn("_t", F.col("value").cast("string"))
-    post_time = F.when(is_json_object("_t"), post_event_time(F.get_json_object("_t", "$.timestamp_ms")))
+    post_time = post_event_time(parse_object("value", "timestamp_ms string")["timestamp_ms"])
+    posts = with_parsed(read_table(spark, data_dir, "tweet_log"), post_time=post_time)
     rows = reduce(DataFrame.unionByName, [
         delays(audit.where("decoded"), F.col("event_time")),
         delays(activity.where("decoded"), F.col("event_time")),
-        delays(posts, post_time),
+        delays(posts, F.col("post_time")),
     ])
     delay = time_to_epoch_ms("timestamp") - time_to_epoch_ms("_et")
     return (rows.withColumn("_delay", delay)

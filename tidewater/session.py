@@ -8,10 +8,11 @@ the shared folder that the cluster names for checkpoints.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,6 +24,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Whether Spark removes a query's shuffle files at its end instead of when the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "tidewater",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -46,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
@@ -62,6 +66,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
+
+    This cuts the lineage, so a lost executor costs a re-read instead of a
+    recomputation, plans stay short over many rounds, and values that two
+    evaluations of one plan could give differently are fixed.  The write's shuffle
+    files go as soon as it is done, so a job of many steps needs the disk of one.
+    """
+    spark = df.sparkSession
+    path, before = run_folder(spark, job), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -1,7 +1,7 @@
 """A document set keyed by id, upserted from a stream of raw JSON records.
 
-Each micro-batch's winning record per id is written under its batch id, so a
-replayed batch overwrites its own output and the upsert is idempotent.  The
+Each micro-batch's winning record per id is written under its stream and batch
+id, so a replayed batch overwrites its own output and the upsert is idempotent.  The
 current documents are the latest version per id across the stored documents
 and every batch; ``compact`` folds the batches into a new snapshot.  A search
 index is the same DataFrame written through the index's Spark connector with
@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.operators.decode import with_parsed
 from tidewater.plans.posts import ARRIVAL_ORDER, document_id, latest_per_id
+from tidewater.sinks.batches import read_part, write_parts
 
 
 def batch_winners(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per-id winning records with their order, records without an id)."""
-    with_id = records.select(document_id("value").alias("id_str"), F.col("value").cast("string").alias("doc"),
-                             "partition", "offset", *[c for c in ARRIVAL_ORDER if c not in ("partition", "offset")])
-    winners = latest_per_id(with_id.where(F.col("id_str").isNotNull()), F.col("id_str"), {
-        "doc": F.col("doc"), **{c: F.col(c) for c in ARRIVAL_ORDER}}).withColumnRenamed("id", "id_str")
-    missing = records.where(document_id("value").isNull()).select("partition", "offset", "value")
+    with_id = with_parsed(records, id_str=document_id("value"))
+    winners = latest_per_id(with_id, F.col("id_str"), {
+        "doc": F.col("value").cast("string"), **{c: F.col(c) for c in ARRIVAL_ORDER}}).withColumnRenamed("id", "id_str")
+    missing = with_id.where(F.col("id_str").isNull()).select("partition", "offset", "value")
     return winners.drop("versions"), missing
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, index_dir: str) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, index_dir: str, checkpoint: str) -> None:
     """Write one micro-batch's winners and quarantined records.  Empty
     batches write nothing; a failed write raises, so the batch is retried and
     its positions are not committed."""
@@ -36,14 +37,13 @@ def upsert_batch(batch: DataFrame, batch_id: int, index_dir: str) -> None:
     batch = batch.persist()
     try:
         winners, missing = batch_winners(batch)
-        winners.write.mode("overwrite").parquet(f"{index_dir}/updates/batch={batch_id}")
-        missing.write.mode("overwrite").parquet(f"{index_dir}/quarantine/batch={batch_id}")
+        write_parts({"updates": winners, "quarantine": missing}, index_dir, checkpoint, batch_id)
     finally:
         batch.unpersist()
 
 
 def start_upsert(records: DataFrame, index_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return (records.writeStream.foreachBatch(lambda df, i: upsert_batch(df, i, index_dir))
+    return (records.writeStream.foreachBatch(lambda df, i: upsert_batch(df, i, index_dir, checkpoint))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -51,8 +51,7 @@ def start_upsert(records: DataFrame, index_dir: str, checkpoint: str, trigger: d
 def current_documents(spark: SparkSession, index_dir: str, stored: DataFrame | None = None) -> DataFrame:
     """(id_str, doc, from_log): the latest update per id, else the stored
     document."""
-    updates = spark.read.parquet(f"{index_dir}/updates").drop("batch")
-    latest = latest_per_id(updates, F.col("id_str"), {"doc": F.col("doc")}).select(
+    latest = latest_per_id(read_part(spark, index_dir, "updates"), F.col("id_str"), {"doc": F.col("doc")}).select(
         F.col("id").alias("id_str"), "doc", F.lit(True).alias("from_log"))
     if stored is None:
         return latest

@@ -20,24 +20,25 @@ def report_lines(df: DataFrame, fmt: str, *cols: str) -> DataFrame:
     return df.select(format_line(fmt, *cols).alias("line"))
 
 
-def print_lines(df: DataFrame, fmt: str, *cols: str, n: int = 20) -> None:
-    """Print the first ``n`` report lines on the console."""
-    report_lines(df, fmt, *cols).show(n, truncate=False)
+def print_lines(df: DataFrame, fmt: str, *cols: str) -> None:
+    """Print every report line, fetching one partition at a time."""
+    for row in report_lines(df, fmt, *cols).toLocalIterator():
+        print(row.line)
 
 
 def hour_folder(ts: str) -> Column:
-    """``YYYY-MM-DD-HH`` of the UTC hour holding an instant, computed from
+    """``YYYY-MM-DD--HH`` of the UTC hour holding an instant, computed from
     epoch seconds so the session time zone does not matter."""
     secs = F.unix_seconds(utc_hour(ts))
     day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int")).cast("string")
     hour = F.lpad(F.pmod(F.floor(secs / F.lit(3600)), F.lit(24)).cast("string"), 2, "0")
-    return F.concat_ws("-", day, hour)
+    return F.concat_ws("--", day, hour)
 
 
 def stream_hourly_text(stream: DataFrame, line: str, time_col: str, path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Append each row as a UTF-8 line into an hourly folder
-    (``hour=YYYY-MM-DD-HH``, UTC) below ``path``; exactly once through the file
+    (``hour=YYYY-MM-DD--HH``, UTC) below ``path``; exactly once through the file
     sink's log and the checkpoint."""
     out = stream.select(col_(line).alias("value"), hour_folder(time_col).alias("hour"))
     w = (out.writeStream.format("text").partitionBy("hour").outputMode("append")

@@ -13,6 +13,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .option("mode", "FAILFAST").csv(path))
 
 
+ORDER_EXPORT = "order_id string, customer string, product string, order_date string, quantity string, rate string, tags string"
+
+
+def read_order_export(spark: SparkSession, path: str) -> DataFrame:
+    """An order export as text fields, bound by position; short rows get nulls.
+    The intake types the rows and sets aside those that do not fit."""
+    return spark.read.schema(ORDER_EXPORT).option("header", "true").option("enforceSchema", "true").csv(path)
+
+
 def read_csv_named(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """CSV bound to the caller's field names by position: the header line is
     skipped whatever it says, quotes are not interpreted and every field is

@@ -10,7 +10,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     """(file_name, line_no, line, modified_at) from whole-file rows
     (``value``, ``file_name``, ``modified_at``).  A final line break does not
     make an extra empty line; empty lines inside a file are kept."""
-    pieces = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)
+    pieces = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
     return files.select("file_name", "modified_at", F.posexplode(pieces).alias("_pos", "line")).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "modified_at")
 

@@ -1,49 +1,43 @@
 """Parquet tables of a data folder, read as batches or as streams.
 
-A data folder holds one ``<name>.parquet`` per table.  Reading goes through
-``spark.read`` so that column pruning and filters reach the Parquet scan.
+A data folder holds one ``<name>.parquet`` per table, a file or a folder of part
+files.  Reading goes through ``spark.read`` so that column pruning and filters
+reach the Parquet scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Session setting: deal each table's rows out to so many partitions after the scan.
+SCAN_PARTITIONS = "tidewater.scan.partitions"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """The table as a batch DataFrame.
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The table as a batch DataFrame, partitioned as its files are.
 
-    With ``spread`` a scan that yields fewer partitions than the session has
-    cores (a small table stored as one row group) is redistributed round-robin
-    so that per-row decoding runs on every core.  A large table already splits
-    into many more partitions than cores and is left as it is, so this never
-    adds a shuffle at scale.
+    Spark cannot split a row group, so a table written as a single one is decoded
+    by one task.  A session that works on such tables can set
+    ``tidewater.scan.partitions``; without it nothing is moved.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:  # a session without RDD access (Spark Connect) keeps the scan as planned
-            return df
-        if splits < cores:
-            df = df.repartition(cores)
-    return df
+    parts = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(parts)) if parts else df
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as a streaming source over its folder.
+    """The table as a streaming source.
 
-    Files matching ``<name>.parquet`` (or ``<name>*.parquet`` slices added
-    later) are each read once; the schema is fixed from the current table.
+    Each file of ``<name>.parquet``, and of ``<name>*.parquet`` slices added
+    later, is read once, whether they are files or folders of part files; the
+    schema is fixed from the current table.
     """
-    schema = read_table(spark, base_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(spark.read.parquet(table_path(base_dir, name)).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")

@@ -5,9 +5,10 @@ archived topic replayed as a stream), an output folder and a checkpoint
 folder, and returns the started ``StreamingQuery``.  Restarting with the same
 checkpoint resumes where the last committed micro-batch ended:
 
-* decode jobs write each micro-batch's good and quarantined rows under its
-  batch id with ``foreachBatch``, so a replayed batch overwrites its own
-  output: no loss and no duplicates;
+* jobs with several outputs write each micro-batch's parts under its stream and
+  batch id with ``foreachBatch``, so a replayed batch overwrites its own output:
+  no loss and no duplicates;
+* windows are counted with a watermark and written once, when they close;
 * keyed-state jobs keep their per-key state in the checkpoint's state store
   (``applyInPandasWithState``) and write through the exactly-once file sink;
 * the late-event split stores each batch's highest event time beside its
@@ -28,7 +29,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.functions.columns import time_to_epoch_ms
 from tidewater.operators import windows
-from tidewater.operators.routing import is_late
+from tidewater.operators.routing import is_customer, is_late, labelled_branches, merge_tagged, split_by
+from tidewater.plans import posts
+from tidewater.sinks.batches import earlier_batches, read_part, write_parts
+from tidewater.sinks.index import batch_winners
 from tidewater.sinks.text import stream_hourly_text
 from tidewater.streaming import state
 
@@ -39,9 +43,17 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _write_batch_parts(parts: dict[str, DataFrame], out_dir: str, batch_id: int) -> None:
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
+def _start_parts(stream: DataFrame, parts: Callable[[DataFrame, int], dict[str, DataFrame]], out_dir: str,
+                 checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Write what ``parts`` makes of each micro-batch, which is read once."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_parts(parts(batch, batch_id), out_dir, checkpoint, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _trigger(stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def start_decode(stream: DataFrame, decode: Decoder, out_dir: str, checkpoint: str, dedup_keys: list[str] | None = None,
@@ -52,48 +64,99 @@ def start_decode(stream: DataFrame, decode: Decoder, out_dir: str, checkpoint: s
     ``dedup_keys`` drops rows repeated within a micro-batch (a file line
     listed twice is in the same file, hence the same batch).
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if dedup_keys:
-            batch = batch.dropDuplicates(dedup_keys)
-        batch = batch.persist()
-        try:
-            good, bad = decode(batch)
-            _write_batch_parts({"events": good, "quarantine": bad}, out_dir, batch_id)
-        finally:
-            batch.unpersist()
+    def parts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        good, bad = decode(batch.dropDuplicates(dedup_keys) if dedup_keys else batch)
+        return {"events": good, "quarantine": bad}
 
-    w = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return _trigger(w, trigger).start()
+    return _start_parts(stream, parts, out_dir, checkpoint, trigger)
 
 
 def read_output(spark, out_dir: str, part: str = "events") -> DataFrame:
     """Rows a ``foreachBatch`` job has written, all batches together."""
-    return spark.read.parquet(f"{out_dir}/{part}").drop("batch")
+    return read_part(spark, out_dir, part)
 
 
 def start_window_counts(events: DataFrame, out_dir: str, checkpoint: str, seconds: int = 5,
                         delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Count events per tumbling event-time window and append each closed
-    window as one text line (``first event ms,start,end,events``) into
-    hourly folders.  A window closes when the watermark (greatest event time
+    window as one text line, ``(first event ms,events)``, into hourly folders.  A window closes when the watermark (greatest event time
     minus ``delay``) passes its end; rows later than that are not counted."""
     counts = (events.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", f"{seconds} seconds").alias("window"))
               .agg(F.min("event_time").alias("first_event"), F.count(F.lit(1)).alias("events")))
-    lines = counts.select(
-        F.concat_ws(",", time_to_epoch_ms("first_event").cast("string"), F.col("window.start").cast("string"),
-                    F.col("window.end").cast("string"), F.col("events").cast("string")).alias("line"),
-        F.col("window.start").alias("window_start"))
+    lines = counts.select(windows.count_line("first_event", "events").alias("line"),
+                          F.col("window.start").alias("window_start"))
     return stream_hourly_text(lines, "line", "window_start", out_dir, checkpoint, trigger)
 
 
-def start_rate_monitor(stream: DataFrame, label: str, time_col: str, query_name: str, seconds: int = 5,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """A labelled throughput monitor kept as an in-memory table named
-    ``query_name`` (complete mode: every window's count so far)."""
-    rates = windows.labelled_rate(stream, label, time_col, seconds)
-    w = rates.writeStream.format("memory").queryName(query_name).outputMode("complete")
-    return _trigger(w, trigger).start()
+def start_rate_monitor(stream: DataFrame, label: str, time_col: str, out_dir: str, checkpoint: str, seconds: int = 5,
+                       delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+    """A labelled throughput monitor: one row per window, written as it closes."""
+    rates = windows.labelled_rate(stream.withWatermark(time_col, delay), label, time_col, seconds)
+    return _to_parquet(rates, out_dir, checkpoint, trigger)
+
+
+def start_sliding_summary(events: DataFrame, out_dir: str, checkpoint: str, size_s: int = 10, slide_s: int = 5,
+                          delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+    """Count and time range of every sliding window, written as it closes."""
+    summary = windows.sliding_summary(events.withWatermark("event_time", delay), "event_time", size_s, slide_s)
+    return _to_parquet(summary, out_dir, checkpoint, trigger)
+
+
+def start_session_summary(events: DataFrame, key: str, out_dir: str, checkpoint: str, gap_ms: int = 5000,
+                          delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+    """Every session of a key, written once the watermark shows that it is over."""
+    summary = windows.streaming_session_summary(events.withWatermark("event_time", delay), key, "event_time", gap_ms)
+    return _to_parquet(summary, out_dir, checkpoint, trigger)
+
+
+def start_window_join(left: DataFrame, right: DataFrame, key: str, left_cols: list[str], right_cols: list[str],
+                      out_dir: str, checkpoint: str, seconds: int = 5, delay: str = "1 minute",
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Pairs of events of two streams with equal key in the same window.
+
+    Both sides have a watermark, so a window's rows leave the state store once
+    neither stream can add to it.
+    """
+    pairs = windows.join_streams_in_window(left.withWatermark("event_time", delay), right.withWatermark("event_time", delay),
+                                           key, "event_time", seconds, left_cols, right_cols)
+    return _to_parquet(pairs, out_dir, checkpoint, trigger)
+
+
+def start_entity_split(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Deliver Customer events whole to ``main``, all others as ``(user, 1)`` to
+    ``side``, and both as one tagged output to ``merged``."""
+    def parts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        main, side = split_by(batch, is_customer("entity"))
+        pair = [F.col("user"), F.lit(1).alias("n")]
+        return {"main": main, "side": side.select(*pair), "merged": merge_tagged(main, side, pair, pair)}
+
+    return _start_parts(events, parts, out_dir, checkpoint, trigger)
+
+
+def start_branch_monitor(events: DataFrame, out_dir: str, checkpoint: str, seconds: int = 5, delay: str = "1 minute",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Events of both branches of the entity split per window of arrival."""
+    rates = windows.tumbling_count(labelled_branches(events).withWatermark("arrival", delay), "arrival", seconds,
+                                   keys=["label"], count_col="records")
+    return _to_parquet(rates, out_dir, checkpoint, trigger)
+
+
+def start_post_delivery(raw: DataFrame, out_dir: str, checkpoint: str, terms: list[str] | None = None,
+                        threshold: int = posts.FOLLOWER_THRESHOLD, trigger: dict | None = None) -> StreamingQuery:
+    """The post chain on a stream of raw records: ``published`` posts that mention
+    a term, keyed; ``popular`` ones, forwarded; ``quarantine`` for what does not
+    decode; ``without_id`` for posts the index cannot take; and ``updates`` for the
+    index, which ``sinks.index.current_documents`` reads."""
+    def parts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        kept, bad = posts.ingest_posts(batch, terms, threshold=threshold)
+        winners, _ = batch_winners(kept.select("key", "value", "timestamp", F.col("src_partition").alias("partition"),
+                                               F.col("src_offset").alias("offset")))
+        record = ["key", "value"]
+        return {"published": kept.select(*record), "popular": kept.where("important").select(*record), "quarantine": bad,
+                "without_id": kept.where("id_str IS NULL").select(*record), "updates": winners}
+
+    return _start_parts(raw, parts, out_dir, checkpoint, trigger)
 
 
 def _stateful(events: DataFrame, key: str, fn, output: str, state_schema: str) -> DataFrame:
@@ -139,36 +202,38 @@ def start_running_duration(events: DataFrame, out_dir: str, checkpoint: str,
 def start_late_split(events: DataFrame, out_dir: str, checkpoint: str, window_seconds: int = 1,
                      trigger: dict | None = None) -> StreamingQuery:
     """Split each micro-batch into ``on_time`` and ``late`` rows against the
-    greatest event time of all earlier micro-batches (a zero-delay
-    watermark), and keep per-window counts of the on-time rows.
+    greatest event time of all earlier micro-batches (a zero-delay watermark).
 
     Each batch stores its greatest event time under ``marks``; a replayed
     batch reads only marks of earlier batches, so it splits the same way.
     """
-    spark = events.sparkSession
+    def parts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        marks = earlier_batches(batch.sparkSession, out_dir, "marks", checkpoint, batch_id)
+        mark = marks.agg(F.max("max_event")).first()[0] if marks else None
+        tagged = batch.withColumn("_wm", F.lit(mark).cast("timestamp"))
+        late = is_late("event_time", "_wm", window_seconds)
+        return {"on_time": tagged.where(~late).drop("_wm"), "late": tagged.where(late).drop("_wm"),
+                "marks": batch.agg(F.max("event_time").alias("max_event"))}
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        try:
-            marks = spark.read.parquet(f"{out_dir}/marks").where(F.col("batch") < batch_id)
-            mark = marks.agg(F.max("max_event")).first()[0]
-        except Exception:  # no earlier batch has written a mark yet
-            mark = None
-        batch = batch.persist()
-        try:
-            tagged = batch.withColumn("_wm", F.lit(mark).cast("timestamp"))
-            tagged = tagged.withColumn("late", is_late("event_time", "_wm", window_seconds)).drop("_wm").persist()
-            on_time = tagged.where(~F.col("late")).drop("late")
-            counts = windows.tumbling_count(on_time, "event_time", window_seconds, first_col="first_event")
-            _write_batch_parts({
-                "on_time": on_time, "late": tagged.where("late").drop("late"), "window_counts": counts,
-                "marks": batch.agg(F.max("event_time").alias("max_event")),
-            }, out_dir, batch_id)
-            tagged.unpersist()
-        finally:
-            batch.unpersist()
+    return _start_parts(events, parts, out_dir, checkpoint, trigger)
 
-    w = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return _trigger(w, trigger).start()
+
+def window_summaries(events: DataFrame, seconds: int = 1) -> DataFrame:
+    """Final summary messages of a stream's windows, one each, for any sink.
+
+    With a zero-delay watermark a window closes as soon as an event after its end
+    has been seen; events that come later are not counted (``start_late_split``
+    keeps them).
+    """
+    timed = events.withWatermark("event_time", "0 seconds")
+    return window_summary_messages(windows.tumbling_count(timed, "event_time", seconds, first_col="first_event"))
+
+
+def start_window_summaries(events: DataFrame, out_dir: str, checkpoint: str, seconds: int = 1,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Publish window summaries to an archived topic; ``sinks.topics.stream_to_topic``
+    sends the same messages to a broker."""
+    return _to_parquet(window_summaries(events, seconds), out_dir, checkpoint, trigger)
 
 
 def window_summary_messages(counts: DataFrame) -> DataFrame:
