@@ -29,14 +29,14 @@ def test_broken_payloads_are_quarantined(records):
 
 def test_broken_payloads_have_no_followers_and_no_id(records):
     assert [r.offset for r in posts.popular_posts(records).collect()] == [0]
-    ids = records.select("offset", posts.document_id("value").alias("id")).where("id IS NOT NULL").collect()
+    ids = posts.with_document_id(records).where("id_str IS NOT NULL").select("offset", "id_str").collect()
     assert [tuple(r) for r in ids] == [(0, "8")], "of a repeated key the last value counts"
 
 
 def test_id_must_be_a_string(spark):
     rows = [(v,) for v in ('{"id_str":5}', '{"id_str":true}', '{"id_str":{"a":1}}', '{"id_str":null}', "{}", '{"id_str":"5"}')]
     df = spark.createDataFrame(rows, "value string").withColumn("value", F.col("value").cast("binary"))
-    assert [r.id for r in df.select(posts.document_id("value").alias("id")).collect()] == [None] * 5 + ["5"]
+    assert [r.id_str for r in posts.with_document_id(df).collect()] == [None] * 5 + ["5"]
 
 
 def test_text_is_no_number(spark):

@@ -4,8 +4,10 @@ restart from the checkpoint neither loses nor repeats rows."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import windows
 from tidewater.plans import activity, audit, posts
 from tidewater.sinks import index
 from tidewater.sources.files import folder_line_stream
@@ -168,3 +170,104 @@ def test_window_counts_written_as_hourly_text(spark, sf0001, scratch_dir):
     want = {(r["folder"], r["line"]) for r in audit.audit_window_text_lines(spark, sf0001).collect()}
     got = [(r["hour"], r["value"]) for r in lines]
     assert len(got) == len(set(got)) and set(got) <= want
+
+
+def _batches(spark, folder, frames):
+    """Publish each frame as one file, so that each is one micro-batch; yields after each."""
+    os.makedirs(folder)
+    for i, df in enumerate(frames):
+        df.coalesce(1).write.parquet(f"{folder}-tmp/{i}")
+        part = next(f for f in os.listdir(f"{folder}-tmp/{i}") if f.endswith(".parquet"))
+        os.rename(f"{folder}-tmp/{i}/{part}", f"{folder}/{i}.parquet")
+        yield
+
+
+EVENT = "user string, entity string, seconds double"
+
+
+def _events(spark, rows):
+    times = F.timestamp_millis((F.col("seconds") * 1000).cast("long"))
+    return spark.createDataFrame([(u, e, float(s)) for u, e, s in rows], EVENT).select("user", "entity", times.alias("event_time"), times.alias("arrival"))
+
+
+def test_window_over_two_batches_gives_one_message(spark, scratch_dir):
+    frames = [_events(spark, r) for r in ([("a", "C", 1.1), ("a", "C", 2.2)], [("b", "C", 2.7), ("b", "C", 3.5)], [("a", "C", 1.5), ("a", "C", 9.0)], [("a", "C", 20.0)])]
+    src, out, cp = (f"{scratch_dir}/{n}" for n in ("src", "out", "cp"))
+    for _ in _batches(spark, src, frames):  # restarted after every batch
+        jobs.start_window_summaries(_stream(spark, src, frames[0].schema), out, cp).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert [v for _, v in got] == ["1100 = 1", "2200 = 2", "3500 = 1", "9000 = 1"]
+    assert len({k for k, _ in got}) == len(got)
+
+
+def test_sliding_and_session_windows_equal_batch(spark, scratch_dir):
+    frames = [_events(spark, r) for r in ([("a", "C", 1), ("b", "C", 3), ("a", "C", 5.5)], [("a", "C", 7), ("b", "C", 30)], [("c", "C", 500)])]
+    src = f"{scratch_dir}/src"
+    for _ in _batches(spark, src, frames):
+        stream = lambda: _stream(spark, src, frames[0].schema)
+        jobs.start_sliding_summary(stream(), f"{scratch_dir}/sliding", f"{scratch_dir}/cp1", delay="10 seconds").awaitTermination()
+        jobs.start_session_summary(stream(), "user", f"{scratch_dir}/sessions", f"{scratch_dir}/cp2", delay="10 seconds").awaitTermination()
+    past = frames[0].union(frames[1])
+    _same(spark.read.parquet(f"{scratch_dir}/sliding"), windows.sliding_summary(past, "event_time", 10, 5))
+    _same(spark.read.parquet(f"{scratch_dir}/sessions"), windows.session_summary(past, "user", "event_time", 5000))
+
+
+def test_window_join_of_two_streams_equals_batch(spark, scratch_dir):
+    left = [_events(spark, r) for r in ([("a", "1", 1), ("b", "2", 3)], [("a", "3", 4), ("a", "4", 6)], [("a", "5", 100)])]
+    right = [_events(spark, r).withColumnRenamed("entity", "other") for r in ([("a", "x", 2)], [("b", "y", 4), ("a", "z", 7)], [("b", "w", 101)])]
+    out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    for _ in zip(_batches(spark, f"{scratch_dir}/l", left), _batches(spark, f"{scratch_dir}/r", right)):
+        jobs.start_window_join(_stream(spark, f"{scratch_dir}/l", left[0].schema), _stream(spark, f"{scratch_dir}/r", right[0].schema),
+                               "user", ["entity"], ["other"], out, cp).awaitTermination()
+    union = lambda frames: frames[0].union(frames[1]).union(frames[2])
+    want = windows.join_in_window(union(left), union(right), "user", "event_time", 5, ["entity"], ["other"])
+    assert want.count() == 4
+    _same(spark.read.parquet(out), want)
+
+
+def test_entity_split_delivers_both_branches_and_monitors_them(spark, scratch_dir):
+    frames = [_events(spark, r) for r in ([("a", "Customer", 1), ("b", "customer", 2)], [("c", None, 3), ("d", "Customer", 300)], [("e", "x", 900)])]
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    for _ in _batches(spark, src, frames):
+        stream = lambda: _stream(spark, src, frames[0].schema)
+        jobs.start_entity_split(stream(), out, f"{scratch_dir}/cp1").awaitTermination()
+        jobs.start_branch_monitor(stream(), f"{scratch_dir}/rates", f"{scratch_dir}/cp2").awaitTermination()
+    main, side, merged = (jobs.read_output(spark, out, p) for p in ("main", "side", "merged"))
+    assert sorted(r.user for r in main.collect()) == ["a", "d"] and main.columns == frames[0].columns
+    assert sorted(tuple(r) for r in side.collect()) == [("b", 1), ("c", 1), ("e", 1)]
+    assert sorted(tuple(r) for r in merged.collect()) == [("Stream-1", "a", 1), ("Stream-1", "d", 1)] + [("Stream-2", u, 1) for u in "bce"]
+    rates = spark.read.parquet(f"{scratch_dir}/rates").collect()
+    assert sorted((r.label.split()[0], r.records) for r in rates) == [("Customer", 1), ("Customer", 1), ("Sales", 2)]
+
+
+def test_late_events_stay_aside_and_other_read_errors_are_raised(spark, scratch_dir):
+    frames = [_events(spark, r) for r in ([("a", "C", 10)], [("b", "C", 3), ("c", "C", 11)])]
+    src, out, cp = (f"{scratch_dir}/{n}" for n in ("src", "out", "cp"))
+    for _ in _batches(spark, src, frames):
+        jobs.start_late_split(_stream(spark, src, frames[0].schema), out, cp).awaitTermination()
+    assert [r.user for r in jobs.read_output(spark, out, "late").collect()] == ["b"]
+    for d, _, names in os.walk(f"{out}/marks"):
+        for n in names:
+            if n.endswith(".parquet"):
+                with open(f"{d}/{n}", "wb") as f:
+                    f.write(b"damaged for the test")
+    _events(spark, [("d", "C", 1)]).coalesce(1).write.mode("append").parquet(src)
+    with pytest.raises(Exception):
+        jobs.start_late_split(_stream(spark, src, frames[0].schema), out, cp).awaitTermination()
+
+
+def test_two_streams_update_one_index(spark, scratch_dir):
+    """Posts made up for the test."""
+    schema = "partition int, offset long, timestamp timestamp, key string, value string"
+    rows = lambda n, word: spark.createDataFrame(
+        [(0, i, dt.datetime(2024, 1, n), None, f'{{"id":{i},"id_str":"{i}","text":"{word}","user":{{"followers_count":{i * 9000}}}}}') for i in range(n, n + 2)]
+        + [(0, 9, dt.datetime(2024, 1, n), None, "{"), (0, 8, dt.datetime(2024, 1, n), None, '{"text":"bitcoin"}')], schema)
+    out = f"{scratch_dir}/index"
+    for n, word in ((1, "bitcoin one"), (2, "bitcoin two")):
+        frame = rows(n, word)
+        for _ in _batches(spark, f"{scratch_dir}/src{n}", [frame]):
+            jobs.start_post_delivery(_stream(spark, f"{scratch_dir}/src{n}", frame.schema), out, f"{scratch_dir}/cp{n}").awaitTermination()
+    docs = {r.id_str: r.doc for r in index.current_documents(spark, out).collect()}
+    assert set(docs) == {"1", "2", "3"} and "one" in docs["1"] and "two" in docs["2"]
+    count = lambda part: jobs.read_output(spark, out, part).count()
+    assert [count(p) for p in ("published", "popular", "quarantine", "without_id")] == [6, 3, 2, 2]

@@ -133,17 +133,18 @@ def tweet_consumer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ raw-payload jobs
 
-def follower_count(value: str | Column) -> Column:
-    """``user.followers_count`` of a raw JSON payload: a JSON integer or a
+def with_follower_count(records: DataFrame, out: str = "followers") -> DataFrame:
+    """Add ``user.followers_count`` of the raw JSON payload: a JSON integer or a
     digit string; 0 for anything else, broken JSON included."""
-    count = parse_object(value, "user struct<followers_count:string>")["user"]["followers_count"]
-    return F.coalesce(strict_int(count, "bigint"), F.lit(0).cast("bigint"))
+    count = parse_object("value", "user struct<followers_count:string>")["user"]["followers_count"]
+    return (with_parsed(records, _count=count)
+            .withColumn(out, F.coalesce(strict_int("_count", "bigint"), F.lit(0).cast("bigint"))).drop("_count"))
 
 
 def popular_posts(records: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:
     """Records whose author has more than ``threshold`` followers, key and
     payload untouched."""
-    return records.where(follower_count("value") > threshold)
+    return with_follower_count(records, "_followers").where(F.col("_followers") > threshold).drop("_followers")
 
 
 def popular_tweet_filter(spark: SparkSession, data_dir: str, threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:
@@ -180,11 +181,12 @@ FROM tweet_log GROUP BY 1
 """
 
 
-def document_id(value: str | Column) -> Column:
-    """The JSON string at top-level ``id_str`` of a raw payload; null when the
-    payload is not a JSON object or ``id_str`` is absent or not a string."""
-    field = parse_object(value, "id_str variant")["id_str"]
-    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
+def with_document_id(records: DataFrame) -> DataFrame:
+    """Add ``id_str``, the JSON string at the top level of the raw payload; null when
+    the payload is not a JSON object or ``id_str`` is absent or not a string."""
+    parsed = with_parsed(records, _id=parse_object("value", "id_str variant")["id_str"])
+    text = F.when(F.schema_of_variant("_id") == "STRING", F.variant_get("_id", "$", "string"))
+    return parsed.withColumn("id_str", text).drop("_id")
 
 
 def upsert_documents(documents: DataFrame, records: DataFrame) -> DataFrame:
@@ -192,7 +194,7 @@ def upsert_documents(documents: DataFrame, records: DataFrame) -> DataFrame:
     greatest (append time, partition, offset) replaces the stored document;
     stored documents without a record stay.  Idempotent: replaying records
     gives the same result."""
-    new = with_parsed(records, id_str=document_id("value")).select(
+    new = with_document_id(records).select(
         "id_str", F.col("value").cast("string").alias("doc"), F.lit(True).alias("from_log"), *ARRIVAL_ORDER)
     old = documents.select("id_str", "doc", F.lit(False).alias("from_log"))
     return (latest_per_id(new.unionByName(old, allowMissingColumns=True), F.col("id_str"),

@@ -106,12 +106,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_ms: int = 60000
 
     audit = with_audit(read_table(spark, data_dir, "audit_log"), F.col("value").cast("string"))
     activity = with_activity(read_table(spark, data_dir, "activity_log"), F.col("value").cast("string"))
-    post_time = post_event_time(parse_object("value", "timestamp_ms string")["timestamp_ms"])
-    posts = with_parsed(read_table(spark, data_dir, "tweet_log"), post_time=post_time)
+    posts = with_parsed(read_table(spark, data_dir, "tweet_log"),
+                        post_ms=parse_object("value", "timestamp_ms string")["timestamp_ms"])
     rows = reduce(DataFrame.unionByName, [
         delays(audit.where("decoded"), F.col("event_time")),
         delays(activity.where("decoded"), F.col("event_time")),
-        delays(posts, F.col("post_time")),
+        delays(posts, post_event_time("post_ms")),
     ])
     delay = time_to_epoch_ms("timestamp") - time_to_epoch_ms("_et")
     return (rows.withColumn("_delay", delay)

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.decode import with_parsed
-from tidewater.plans.posts import ARRIVAL_ORDER, document_id, latest_per_id
+from tidewater.plans.posts import ARRIVAL_ORDER, latest_per_id, with_document_id
 from tidewater.sinks.batches import read_part, write_parts
 
 
 def batch_winners(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per-id winning records with their order, records without an id)."""
-    with_id = with_parsed(records, id_str=document_id("value"))
+    with_id = with_document_id(records)
     winners = latest_per_id(with_id, F.col("id_str"), {
         "doc": F.col("value").cast("string"), **{c: F.col(c) for c in ARRIVAL_ORDER}}).withColumnRenamed("id", "id_str")
     missing = with_id.where(F.col("id_str").isNull()).select("partition", "offset", "value")
