@@ -26,12 +26,14 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from tidewater.llm.common import slices, stored
+from tidewater.llm.common import slices
+from tidewater.session import stored
 
 CHUNK_CHARS = 1 << 16
 SPACE = "▁"
@@ -230,36 +232,56 @@ def encode_long(texts: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS)
     return traced.groupBy("row_no").agg(F.flatten(F.transform(in_order, lambda c: c["ids"])).alias("ids"))
 
 
-def encode_text(text: Column, model: bytes) -> Column:
-    """Ids of a text as the library encodes it in one piece; null gives null."""
-    @F.pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
+def _int_lists(lists: list[list[int] | None]) -> pa.Array:
+    return pa.array([None if i is None else np.array(i, np.int32) for i in lists], pa.list_(pa.int32()))
+
+
+def _encode_short(texts: DataFrame, model: bytes, schema: T.StructType) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = SentencePieceProcessor(model_proto=model)
-        return pd.Series([None if t is None else np.array(codec.encode(t), np.int32) for t in texts], dtype=object)
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            ids = [None if t is None else codec.encode(t) for t in texts]
+            restored = [None if t is None else codec.decode(i) == t for t, i in zip(texts, ids)]
+            yield pa.RecordBatch.from_arrays([batch.column("document"), _int_lists(ids), pa.array(restored, pa.bool_())],
+                                             names=["document", "ids", "restored"])
 
-    return run(text)
+    return texts.mapInArrow(run, schema)
 
 
-def decode_ids(ids: Column, model: bytes) -> Column:
-    """The text that a list of ids stands for; null gives null."""
-    @F.pandas_udf("string")
-    def run(lists: pd.Series) -> pd.Series:
+def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
+    """``document, text`` for rows of ``document, ids``; null ids give a null text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = SentencePieceProcessor(model_proto=model)
-        return pd.Series([None if i is None else codec.decode(i.tolist()) for i in lists], dtype=object)
+        for batch in slices(batches):
+            texts = [None if i is None else codec.decode(i) for i in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(texts, pa.string())],
+                                             names=["document", "text"])
 
-    return run(ids)
+    schema = T.StructType([encoded.schema["document"], T.StructField("text", T.StringType())])
+    return encoded.select("document", "ids").mapInArrow(run, schema)
 
 
-def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """One row per input row: the row as the struct ``document``, and its ``ids``.
+def encode_documents(docs: DataFrame, model: bytes, keep: list[str] | None = None, text_col: str = "text",
+                     chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """One row per input row: ``document``, a struct of the columns to ``keep`` (by
+    default all), the text's ``ids``, and whether they decode to the text
+    (``restored``; a text that holds the model's own space mark is not).
 
     The ids are those that the library gives for the whole text, however long.
     Null texts have null ids, empty ones an empty list; repeated rows and null
     ids of documents make no difference, and an empty table gives an empty result.
     """
+    document = F.struct(*(keep or docs.columns)).alias("document")
     is_long = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
-    short = docs.filter(~is_long).select(F.struct("*").alias("document"), encode_text(F.col(text_col), model).alias("ids"))
-    long = stored(docs.filter(is_long).select(F.monotonically_increasing_id().alias("row_no"),
-                                              F.struct("*").alias("document")), "long-texts")
-    ids = encode_long(long.select("row_no", F.col("document")[text_col].alias("text")), model, chunk_chars)
-    return short.unionByName(long.join(ids, "row_no").select("document", "ids"))
+    texts = docs.select(document, F.col(text_col).alias("text"), is_long.alias("is_long"))
+    schema = T.StructType([texts.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("restored", T.BooleanType())])
+    short = _encode_short(texts.filter(~F.col("is_long")).drop("is_long"), model, schema)
+    long = stored(texts.filter("is_long").select(F.monotonically_increasing_id().alias("row_no"), "document", "text"),
+                  "long-texts")
+    ids = stored(encode_long(long.select("row_no", "text"), model, chunk_chars), "long-ids")
+    decoded = decode_documents(ids.withColumnRenamed("row_no", "document"), model).select(
+        F.col("document").alias("row_no"), F.col("text").alias("decoded"))
+    return short.unionByName(long.join(ids, "row_no").join(decoded, "row_no")
+                             .select("document", "ids", (F.col("decoded") == F.col("text")).alias("restored")))

@@ -47,10 +47,8 @@ def read_piece_model(path: str | None = None) -> bytes:
 
 def encoded(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, n_ids, ids, restored``: a document's ids, and whether they decode to its text."""
-    text = F.col("document.text")
-    return (piece_codec.encode_documents(docs.select("doc_id", "text"), model)
-            .select("document.doc_id", F.size("ids").alias("n_ids"), "ids",
-                    (piece_codec.decode_ids(F.col("ids"), model) == text).alias("restored")))
+    return (piece_codec.encode_documents(docs, model, keep=["doc_id"])
+            .select("document.doc_id", F.size("ids").alias("n_ids"), "ids", "restored"))
 
 
 def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
