@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import slices, words
 
 SEED_WORDS = 3
-#: Of so many n-grams in a row, the rarest is a seed: a copied stretch of STRIDE + SEED_WORDS - 1 words has one.
-STRIDE = 8
+#: Of STRIDE n-grams in a row, those are seeds that occur in at most SPREAD times as many documents as the rarest.
+STRIDE, SPREAD = 8, 10
 BLOCK_CHARS = 4_000_000
 PAIRS_AT_ONCE = 256
 
@@ -94,15 +94,22 @@ def document_frequencies(docs: DataFrame, items: TestItems) -> np.ndarray:
 
 
 def rare_seeds(items: TestItems, frequency: np.ndarray) -> TestItems:
-    """The items with only their seeds: of any STRIDE n-grams in a row, the rarest."""
-    rarity = frequency[np.searchsorted(np.unique(items.keys), items.keys)]
+    """The items with only their seeds: the rare ones of any STRIDE n-grams in a row.
+
+    What no document holds leads nowhere and is left out.  Where an item is often
+    copied and sometimes edited, the n-grams that the edits spare are hardly more
+    frequent than the rest, so they stay.
+    """
+    seen = frequency[np.searchsorted(np.unique(items.keys), items.keys)]
+    seen = np.where(seen > 0, seen, np.iinfo(np.int64).max // SPREAD)
     keep = np.zeros(len(items.keys), bool)
     by_item = np.lexsort([items.place, items.item])
     for rows in np.split(by_item, np.flatnonzero(np.diff(items.item[by_item])) + 1):
         for start in range(max(1, len(rows) - STRIDE + 1)):
             window = rows[start:start + STRIDE]
             if len(window):
-                keep[window[np.argmin(rarity[window])]] = True
+                keep[window] |= seen[window] <= SPREAD * seen[window].min()
+    keep &= seen < np.iinfo(np.int64).max // SPREAD
     return TestItems(items.ids, items.texts, items.vocabulary, items.keys[keep], items.item[keep], items.place[keep])
 
 
