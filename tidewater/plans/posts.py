@@ -364,34 +364,35 @@ def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
                     "valid_from", "valid_to", "posts"))
 
 
-def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, steps: int = 8) -> DataFrame:
     """``author_id, retweeters, influence`` from ``u, v, weight`` rows (u retweets v).
 
     Influence is the fixed point of weighted PageRank, whose sum is 1; authors who
-    retweet nobody pass their share on to all.  Rounds stop once no author's value
-    changes by more than ``tolerance`` of itself.
+    retweet nobody pass their share on to all.  What all receive alike only scales
+    the solution, so the sums run without it and are scaled to 1 at the end.  The
+    result is stored every ``steps`` steps, until no author's value grew by more
+    than ``tolerance`` of itself; what is left to grow is then smaller still.
     """
     edges = stored(edges.join(edges.groupBy("u").agg(F.sum("weight").alias("total")), "u")
                    .select("u", "v", (F.col("weight") / F.col("total")).alias("share")), "influence-edges")
-    authors = edges.select(F.explode(F.array("u", "v")).alias("author_id")).distinct()
-    retweeters = edges.groupBy(F.col("v").alias("author_id")).agg(F.count("*").alias("retweeters"))
-    givers = edges.select(F.col("u").alias("author_id"), F.lit(True).alias("gives")).distinct()
-    ranks = stored(authors.join(retweeters, "author_id", "left").join(givers, "author_id", "left")
-                   .select("author_id", F.coalesce("retweeters", F.lit(0)).alias("retweeters"),
-                           F.coalesce("gives", F.lit(False)).alias("gives"), F.lit(1.0).alias("influence")), "influence")
-    n = ranks.count()
-    ranks, change = ranks.withColumn("influence", F.lit(1.0 / max(1, n))), 1.0
-    while n and change > tolerance:
-        idle = ranks.where(~F.col("gives")).agg(F.sum("influence")).first()[0] or 0.0
-        base = (1 - damping) / n + damping * idle / n
-        given = (edges.join(ranks.select(F.col("author_id").alias("u"), "influence"), "u")
-                 .groupBy(F.col("v").alias("author_id")).agg(F.sum(F.col("share") * F.col("influence")).alias("given")))
-        new = F.lit(base) + damping * F.coalesce("given", F.lit(0.0))
-        ranks = stored(ranks.withColumnRenamed("influence", "before").join(given, "author_id", "left")
-                       .select("author_id", "retweeters", "gives", new.alias("influence"),
-                               F.abs(new / F.col("before") - 1).alias("change")), "influence")
-        change = ranks.agg(F.max("change")).first()[0]
-    return ranks.select("author_id", "retweeters", "influence")
+    authors = (edges.select(F.inline(F.array(F.struct(F.col("u").alias("author_id"), F.lit(0).alias("n")),
+                                             F.struct(F.col("v").alias("author_id"), F.lit(1).alias("n")))))
+               .groupBy("author_id").agg(F.sum("n").alias("retweeters")))
+    ranks = stored(authors.withColumn("influence", F.lit(1.0)), "influence")
+    own = ranks.select("author_id", F.lit(0.0).alias("given"))
+    growth = 1.0
+    while growth > tolerance:
+        new = ranks
+        for _ in range(steps):
+            given = (edges.join(new.select(F.col("author_id").alias("u"), "influence"), "u")
+                     .select(F.col("v").alias("author_id"), (F.col("share") * F.col("influence")).alias("given")))
+            new = given.unionByName(own).groupBy("author_id").agg((1 + damping * F.sum("given")).alias("influence"))
+        ranks = stored(ranks.withColumnRenamed("influence", "before").join(new, "author_id"), "influence")
+        growth, total = ranks.agg(F.max(F.col("influence") / F.col("before")) - 1, F.sum("influence")).first()
+        ranks = ranks.drop("before")
+        if total is None:
+            return ranks
+    return ranks.withColumn("influence", F.col("influence") / total)
 
 
 def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting: deal each table's rows out to so many partitions after the scan.
-SCAN_PARTITIONS = "tidewater.scan.partitions"
+SCAN_PARTITIONS = "spark.tidewater.scanPartitions"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
     Spark cannot split a row group, so a table written as a single one is decoded
     by one task.  A session that works on such tables can set
-    ``tidewater.scan.partitions``; without it nothing is moved.
+    ``spark.tidewater.scanPartitions``; without it nothing is moved.
     """
     df = spark.read.parquet(table_path(base_dir, name))
     parts = spark.conf.get(SCAN_PARTITIONS, None)
