@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import slices, stored, words
+from tidewater.llm.common import whole_groups, words
 from tidewater.llm.components import components
+from tidewater.session import stored
 
 SHINGLE_WORDS = 5
 HASHES, BAND, STEP = 80, 4, 16
@@ -134,24 +135,11 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Runs of rows with equal keys from sorted rows, also across batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in slices(batches):
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
-        change = np.zeros(batch.num_rows - 1, bool)
-        for c in columns:
-            change |= c[1:] != c[:-1]
-        edges = [0, *(np.flatnonzero(change) + 1), batch.num_rows]
-        for start, stop in zip(edges, edges[1:]):
-            key = tuple(c[start] for c in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held)
+    """The groups of equal keys among sorted rows."""
+    for table in whole_groups(batches, keys):
+        change = np.logical_or.reduce([np.diff(table[k].to_numpy()) != 0 for k in keys])
+        edges = [0, *(np.flatnonzero(change) + 1), len(table)]
+        yield from (table.slice(start, stop - start) for start, stop in zip(edges, edges[1:]))
 
 
 GROUP = ["band", "key", "low", "high"]

@@ -1,13 +1,13 @@
 """Byte passages that an earlier document already holds, found by prefix doubling.
 
-Every byte position gets a rank for the string of 1, 2, 4, 8, 16, 32 and at last
-PASSAGE bytes that starts there; each rank comes from the pair of ranks half as
-long at two offsets.  Ranks are 64-bit names that follow from the bytes, so equal
+Every byte position gets a rank for the string of 1, 2, 4, 8, 16, ANCHOR and at last
+PASSAGE bytes that starts there; each rank comes from the pair of shorter ranks at
+two offsets.  Ranks are 64-bit names that follow from the bytes, so equal
 strings have equal ranks in all documents and each doubling is local.
 
 Spark compares ranks in three rounds, and what is unique leaves after each:
 
-1. at 16 bytes, at the position with the least rank of every passage, which any
+1. at ANCHOR bytes, at the position with the least rank of every passage, which any
    copy of the passage has as well, so one row stands for a run of neighbouring
    passages;
 2. at the whole run, which settles the inside of long copies;
@@ -25,11 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import slices, stored
+from tidewater.llm.common import slices, whole_groups
+from tidewater.session import stored
 
 PASSAGE = 50
-ANCHOR = 16
+ANCHOR = 20
 SLICE_BYTES = 1 << 20
+#: An anchor with more different runs than this is compared in many tasks.
+HOT_VARIANTS = 1000
 #: ``own`` tells apart different texts under one id; with start and length it fills one long.
 OWN_BITS, LENGTH_BITS = 25, 6
 LAST_ID = (1 << 63) - 1
@@ -46,14 +49,14 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of the strings of ANCHOR and of PASSAGE bytes at every position."""
-    rank, length, anchors = data.astype(np.uint64) + np.uint64(1), 1, None
-    while length < PASSAGE:
-        offset = min(length, PASSAGE - length)
-        rank = _pair(rank[:-offset], rank[offset:])
-        length += offset
-        if length == ANCHOR:
-            anchors = rank
-    return anchors, rank
+    rank, length, found = data.astype(np.uint64) + np.uint64(1), 1, []
+    for wanted in (ANCHOR, PASSAGE):
+        while length < wanted:
+            offset = min(length, wanted - length)
+            rank = _pair(rank[:-offset], rank[offset:])
+            length += offset
+        found.append(rank)
+    return found[0], found[1]
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -122,26 +125,54 @@ def _anchors(texts: DataFrame, with_runs: bool) -> DataFrame:
     return texts.mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
-def _single_passages(texts: DataFrame) -> DataFrame:
-    """Every passage of the runs listed with a text, with its rank."""
-    names = ["anchor", "passage", "doc", "own", "start"]
+def _open_runs(texts: DataFrame) -> DataFrame:
+    """The runs listed with each text, with the ranks of their passages.
+
+    A run is one row.  Runs of an anchor with very many variants are one row for
+    each passage, salted with its rank, so that they spread over all tasks.
+    """
+    names = ["anchor", "salt", "doc", "own", "start", "passages"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):
             data, offsets = _text_bytes(batch.column("text"))
             runs = batch.column("runs")
-            per_text = runs.value_lengths().to_numpy()
-            values = runs.flatten()
-            anchor, start, length = (values.field(k).to_numpy() for k in ("anchor", "start", "length"))
-            text = np.repeat(np.arange(batch.num_rows), per_text)
-            each = np.repeat(np.arange(len(length)), length)
-            position = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(length) - length, length)
-            passage = ranks(data)[1][offsets[text[each]] + position]
-            columns = [anchor[each], passage.view(np.int64), batch.column("doc").to_numpy()[text[each]],
-                       batch.column("own").to_numpy()[text[each]], position]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
-
-    return texts.mapInArrow(run, ", ".join(f"{n} long" for n in names))
+            text = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())
+            anchor, start, length, hot = (runs.flatten().field(k).to_numpy(zero_copy_only=False)
+                                          for k in ("anchor", "start", "length", "hot"))
+            rows = np.repeat(np.arange(len(length)), np.where(hot, length, 1))
+            start = start[rows] + np.arange(len(rows)) - np.searchsorted(rows, rows)
+            length, hot, text = np.where(hot[rows], 1, length[rows]), hot[rows], text[rows]
+            ends = np.cumsum(length)
+            at = np.repeat(offsets[text] + start - ends + length, length) + np.arange(ends[-1])
+            passages = ranks(data)[1][at].view(np.int64)
+            ids = [batch.column(k).to_numpy()[text] for k in ("doc", "own")]
+            columns = [anchor[rows], np.where(hot, passages[ends - length], 0), *ids, start]
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(passages))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), lists], names)
+
+    return texts.mapInArrow(run, "anchor long, salt long, doc long, own long, start long, passages array<long>")
+
+
+def _covered_passages(runs: DataFrame) -> DataFrame:
+    """Spans of passages that an earlier document among the runs of one anchor has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, ["anchor", "salt"]):
+            doc, own, start = (group[k].to_numpy() for k in ("doc", "own", "start"))
+            lists = group["passages"].combine_chunks()
+            length = lists.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(doc)), length)
+            place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+            _, first, same = np.unique(lists.flatten().to_numpy(), return_index=True, return_inverse=True)
+            found = np.flatnonzero(doc[row[first]][same] < doc[row])  # rows come in the order of documents
+            row, place = row[found], place[found]
+            breaks = np.flatnonzero((np.diff(row) != 0) | (np.diff(place) != 1)) + 1
+            opens, closes = np.append(0, breaks)[:len(row)], np.append(breaks, len(row))[:len(row)] - 1
+            columns = [doc[row[opens]], own[row[opens]], place[opens], place[closes]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "own", "start", "last"])
+
+    ordered = runs.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt", "doc")
+    return ordered.mapInArrow(run, "doc long, own long, start long, last long")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -157,17 +188,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     variants = runs.groupBy("anchor", "content").agg(F.min("doc").alias("first"))
     open_anchors = variants.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("least"),
                                                   F.max("first").alias("greatest"))
-    open_anchors = open_anchors.filter("n > 1 AND least < greatest").select("anchor", F.lit(True).alias("open"))
+    open_anchors = open_anchors.filter("n > 1 AND least < greatest").select("anchor", (F.col("n") > HOT_VARIANTS).alias("hot"))
     judged = stored(runs.join(variants.join(open_anchors, "anchor", "left"), ["anchor", "content"])
-                    .filter("first < doc OR open"), "judged-runs")
+                    .filter("first < doc OR hot IS NOT NULL"), "judged-runs")
     settled = judged.filter("first < doc").select("doc", "own", "start", (F.col("start") + F.col("length") - 1).alias("last"))
 
     differing = (judged.filter("first = doc").groupBy("doc", "own")
-                 .agg(F.collect_list(F.struct("anchor", "start", "length")).alias("runs")))
-    single = stored(_single_passages(texts.join(differing, ["doc", "own"])), "single-passages")
-    earliest = single.groupBy("anchor", "passage").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    found = (single.join(earliest.filter("first < last").drop("last"), ["anchor", "passage"]).filter("first < doc")
-             .select("doc", "own", "start", F.col("start").alias("last")))
+                 .agg(F.collect_list(F.struct("anchor", "start", "length", "hot")).alias("runs")))
+    found = _covered_passages(_open_runs(texts.join(differing, ["doc", "own"])))
     return settled.unionByName(found).select("doc", "own", "start", (F.col("last") + PASSAGE).alias("stop"))
 
 
