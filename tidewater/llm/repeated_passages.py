@@ -30,7 +30,8 @@ from tidewater.session import stored
 
 PASSAGE = 50
 ANCHOR = 20
-SLICE_BYTES = 1 << 20
+#: Small enough for a processor's cache to hold the ranks.
+SLICE_BYTES = 1 << 16
 #: An anchor with more different runs than this is compared in many tasks.
 HOT_VARIANTS = 1000
 #: ``own`` tells apart different texts under one id; with start and length it fills one long.
@@ -190,10 +191,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                                                   F.max("first").alias("greatest"))
     open_anchors = open_anchors.filter("n > 1 AND least < greatest").select("anchor", (F.col("n") > HOT_VARIANTS).alias("hot"))
     judged = stored(runs.join(variants.join(open_anchors, "anchor", "left"), ["anchor", "content"])
-                    .filter("first < doc OR hot IS NOT NULL"), "judged-runs")
-    settled = judged.filter("first < doc").select("doc", "own", "start", (F.col("start") + F.col("length") - 1).alias("last"))
+                    .filter("first < doc OR hot IS NOT NULL")
+                    .select(F.when(F.col("first") == F.col("doc"), F.col("anchor")).alias("anchor"), "doc", "own", "start",
+                            "length", "hot"), "judged-runs")
+    settled = (judged.filter("anchor IS NULL")
+               .select("doc", "own", "start", (F.col("start") + F.col("length") - 1).alias("last")))
 
-    differing = (judged.filter("first = doc").groupBy("doc", "own")
+    differing = (judged.filter("anchor IS NOT NULL").groupBy("doc", "own")
                  .agg(F.collect_list(F.struct("anchor", "start", "length", "hot")).alias("runs")))
     found = _covered_passages(_open_runs(texts.join(differing, ["doc", "own"])))
     return settled.unionByName(found).select("doc", "own", "start", (F.col("last") + PASSAGE).alias("stop"))
