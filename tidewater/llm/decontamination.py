@@ -22,7 +22,7 @@ SEED_WORDS = 3
 #: Of STRIDE n-grams in a row, those are seeds that occur in at most SPREAD times as many documents as the rarest.
 STRIDE, SPREAD = 8, 10
 BLOCK_CHARS = 4_000_000
-PAIRS_AT_ONCE = 256
+PAIRS_AT_ONCE, TEXTS_AT_ONCE, SLICE_BYTES = 256, 64, 1 << 18
 
 
 @dataclass(frozen=True)
@@ -60,14 +60,19 @@ def read_items(rows: list[tuple[int, str]]) -> TestItems:
                      np.concatenate([*[np.arange(len(k)) for k in keys], np.empty(0, np.int64)])[order])
 
 
-def _known_runs(text: str | None, items: TestItems) -> tuple[np.ndarray, np.ndarray]:
-    """The text's word numbers, and where n-grams without an unknown word start."""
-    number = items.vocabulary.get
-    numbers = np.array([number(w, 0) for w in words(text)], np.int64)
-    if len(numbers) < SEED_WORDS:
-        return numbers, np.empty(0, np.int64)
+def _known_runs(texts: list[str | None], items: TestItems) -> tuple[np.ndarray, ...]:
+    """The texts' word numbers end to end, each text followed by a 0, where the texts
+    begin (with the end as the last entry), where n-grams without an unknown word
+    start, and in which text each of these lies."""
+    number, flat, begins = items.vocabulary.get, [], [0]
+    for text in texts:
+        flat += [number(w, 0) for w in words(text)]
+        flat.append(0)
+        begins.append(len(flat))
+    numbers, begins = np.array(flat, np.int64), np.array(begins)
     known = np.concatenate([[0], np.cumsum(numbers > 0)])
-    return numbers, np.flatnonzero(known[SEED_WORDS:] - known[:-SEED_WORDS] == SEED_WORDS)
+    starts = np.flatnonzero(known[SEED_WORDS:] - known[:-SEED_WORDS] == SEED_WORDS)
+    return numbers, begins, starts, np.searchsorted(begins, starts, "right") - 1
 
 
 def document_frequencies(docs: DataFrame, items: TestItems) -> np.ndarray:
@@ -76,13 +81,12 @@ def document_frequencies(docs: DataFrame, items: TestItems) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(distinct), np.int64)
-        for batch in slices(batches):
-            for text in batch.column(0).to_pylist():
-                numbers, starts = _known_runs(text, items)
-                if len(starts):
-                    keys = np.unique(_mix(numbers)[starts])
-                    at = np.minimum(np.searchsorted(distinct, keys), len(distinct) - 1)
-                    seen[at[distinct[at] == keys]] += 1
+        for batch in slices(batches, SLICE_BYTES):
+            numbers, _, starts, text = _known_runs(batch.column(0).to_pylist(), items)
+            keys = _mix(numbers)[starts]
+            at = np.minimum(np.searchsorted(distinct, keys), len(distinct) - 1)
+            held = np.unique((text * len(distinct) + at)[distinct[at] == keys])  # once for each text
+            seen += np.bincount(held % len(distinct), minlength=len(distinct))
         found = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["gram", "n"])
 
@@ -149,20 +153,19 @@ def _matches(texts: list[str | None], items: TestItems, share: float) -> list[li
                     found[row][item] = max(found[row].get(item, 0.0), of_item)
         waiting.clear()
 
-    for row, text in enumerate(texts):
-        numbers, starts = _known_runs(text, items)
-        if not len(starts):
-            continue
+    for first_row in range(0, len(texts), TEXTS_AT_ONCE):
+        numbers, begins, starts, text = _known_runs(texts[first_row:first_row + TEXTS_AT_ONCE], items)
         keys = _mix(numbers)[starts]
         first, last = np.searchsorted(items.keys, keys, "left"), np.searchsorted(items.keys, keys, "right")
         for hit in np.flatnonzero(last > first):
+            low, high = begins[text[hit]], begins[text[hit] + 1] - 1
             for seed in range(first[hit], last[hit]):
-                item = items.item[seed]
+                item = int(items.item[seed])
                 length = len(items.texts[item])
                 begin = starts[hit] - items.place[seed]  # where the item would start if nothing was edited
-                spot = (row, int(item), int(begin // max(1, length // 2)))
+                spot = (first_row + int(text[hit]), item, int((begin - low) // max(1, length // 2)))
                 if spot not in waiting:
-                    waiting[spot] = numbers[max(0, begin - length // 2):begin + length + length // 2 + 1]
+                    waiting[spot] = numbers[max(low, begin - length // 2):min(high, begin + length + length // 2 + 1)]
         if len(waiting) >= 4 * PAIRS_AT_ONCE:
             settle()
     settle()
