@@ -57,6 +57,14 @@ def test_chains_and_blocks(spark, monkeypatch):
     check(spark, chain + group)
 
 
+def test_few_long_copies_in_many_blocks(spark, monkeypatch):
+    """Most blocks of such a group are empty, and still every link counts once."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 60)
+    pairs = [(10 * k + i, edited(prose(20 + k, 150), [40 * i])) for k in range(6) for i in range(2)]
+    three = [(100 + i, edited(prose(30, 200), [50 * i])) for i in range(3)]
+    check(spark, pairs + three)
+
+
 def test_repeated_rows_and_columns(spark):
     rows = [(1, prose(1, 50)), (1, prose(1, 50)), (None, prose(1, 50)), (2, prose(2, 50))]
     docs = documents(spark, rows).withColumnRenamed("source", "class_id")

@@ -96,14 +96,17 @@ def least_matches(threshold: float) -> list[int]:
     return out
 
 
-def likely_pairs(signatures: np.ndarray, block: np.ndarray, band: int, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def likely_pairs(group: pa.Table, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows that this group compares and that stay probable.
 
-    A group of two blocks compares rows of one with rows of the other, and each
-    pair belongs to the first band on which it agrees, so none is counted twice.
+    A group of two blocks compares rows of one with rows of the other, so it has no
+    pairs if one of them is empty.  Each pair belongs to the first band on which it
+    agrees, so none is counted twice.
     """
+    signatures, block = _signatures(group), group["block"].to_numpy()
+    band, low, high = (group[k][0].as_py() for k in ("band", "low", "high"))
     i, j = np.triu_indices(len(signatures), 1)
-    if block.min() != block.max():
+    if low != high:
         across = block[i] != block[j]
         i, j = i[across], j[across]
     for earlier in range(band):
@@ -156,7 +159,7 @@ def _probable(members: DataFrame, threshold: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, GROUP):
-            i, j = likely_pairs(_signatures(group), group["block"].to_numpy(), group["band"][0].as_py(), needed)
+            i, j = likely_pairs(group, needed)
             if len(i):
                 yield from group.take(np.unique([i, j])).combine_chunks().to_batches()
 
@@ -172,7 +175,7 @@ def _links(members: DataFrame, threshold: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for group in _groups(batches, GROUP):
-            i, j = likely_pairs(_signatures(group), group["block"].to_numpy(), group["band"][0].as_py(), needed)
+            i, j = likely_pairs(group, needed)
             sets = [shingles(t, hashes) for t in group["text"].to_pylist()]
             sizes = np.array([len(s) for s in sets])
             common = overlaps(sets)[i, j]
