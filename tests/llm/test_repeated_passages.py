@@ -43,5 +43,12 @@ def test_rows_that_repeat_an_id(spark):
     assert {bytes(r.kept) for r in got if r.doc_id == 1} == {a.encode(), b.encode()}
 
 
+def test_texts_without_an_id_keep_their_own_spans(spark):
+    """The first 25 bits of the two texts' hashes are equal."""
+    a, b = prose(1, 60), prose(2, 60)
+    got = remove_repeats(documents(spark, [(1, a), (None, "577 " + a), (None, "1132 " + b)])).collect()
+    assert {bytes(r.kept).decode(): r.n_removed for r in got} == {a: 0, "577 ": len(a), "1132 " + b: 0}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], DOCS)).count() == 0

@@ -34,8 +34,8 @@ ANCHOR = 20
 SLICE_BYTES = 1 << 16
 #: An anchor with more different runs than this is compared in many tasks.
 HOT_VARIANTS = 1000
-#: ``own`` tells apart different texts under one id; with start and length it fills one long.
-OWN_BITS, LENGTH_BITS = 25, 6
+#: A run's start and length share one long.
+LENGTH_BITS = 6
 LAST_ID = (1 << 63) - 1
 
 
@@ -106,21 +106,27 @@ def passage_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc"),
-                       F.shiftrightunsigned(F.xxhash64(text), 64 - OWN_BITS).alias("own"), text.alias("text"))
+    """``doc, own, text``, where ``own`` tells apart different texts under one id.
+
+    It is the text's whole hash where several rows share an id, and 0 elsewhere,
+    which takes next to no room in compressed shuffles.
+    """
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc"),
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    repeated = stored(texts.groupBy("doc").agg(F.count("*").alias("n_rows")).filter("n_rows > 1"), "repeated-ids")
+    return texts.join(repeated, "doc", "left").select(
+        "doc", F.when(F.col("n_rows") > 1, F.xxhash64("text")).otherwise(F.lit(0)).cast("long").alias("own"), "text")
 
 
 def _anchors(texts: DataFrame, with_runs: bool) -> DataFrame:
-    names = ["anchor", "doc", "content", "at"] if with_runs else ["anchor", "doc"]
+    names = ["anchor", "doc", "content", "at", "own"] if with_runs else ["anchor", "doc"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):
             anchor, content, text, start, length = passage_runs(*_text_bytes(batch.column("text")))
             columns = [anchor.view(np.int64), batch.column("doc").to_numpy()[text]]
             if with_runs:
-                own = batch.column("own").to_numpy()[text]
-                columns += [content.view(np.int64), (own << (63 - OWN_BITS)) | (start << LENGTH_BITS) | length]
+                columns += [content.view(np.int64), (start << LENGTH_BITS) | length, batch.column("own").to_numpy()[text]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     return texts.mapInArrow(run, ", ".join(f"{n} long" for n in names))
@@ -180,10 +186,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc, own, start, stop``: byte spans that earlier documents cover; they overlap."""
     shared = stored(_anchors(texts, False).groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                     .filter("first < last").select("anchor"), "shared-anchors")
-    start = F.shiftright("at", LENGTH_BITS).bitwiseAND((1 << (63 - OWN_BITS - LENGTH_BITS)) - 1)
     runs = stored(_anchors(texts, True).join(shared, "anchor")
-                  .select("anchor", "content", "doc", F.shiftright("at", 63 - OWN_BITS).alias("own"),
-                          start.alias("start"), F.col("at").bitwiseAND((1 << LENGTH_BITS) - 1).alias("length")),
+                  .select("anchor", "content", "doc", "own", F.shiftright("at", LENGTH_BITS).alias("start"),
+                          F.col("at").bitwiseAND((1 << LENGTH_BITS) - 1).alias("length")),
                   "shared-runs")
 
     variants = runs.groupBy("anchor", "content").agg(F.min("doc").alias("first"))
