@@ -30,9 +30,10 @@ from tidewater.llm.common import slices
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 #: Markers of this template and of other common ones, which a tokenizer may also treat as special.
-CONTROL = r"\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\]|/?SYS>>"
-ESCAPE = rf"([<\[])(\\*)(<?(?:{CONTROL}))"
-UNESCAPE = re.compile(rf"([<\[])\\(\\*<?(?:{CONTROL}))")
+#: Each without its first character; none holds the start of another, so every one is escaped by itself.
+CONTROL = r"\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\]|</?SYS>>"
+ESCAPE = rf"([<\[])(\\*)({CONTROL})"
+UNESCAPE = re.compile(rf"([<\[])\\(\\*(?:{CONTROL}))")
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.S)
 
 FORMATTED = "conv_id long, part int, formatted string, loss array<struct<start:long,stop:long>>"
