@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (decontamination, exact_dedup, jaccard_join, piece_codec, repeated_passages, sharding, toxicity,
-                           url_rules)
+from tidewater.llm import (decontamination, exact_dedup, jaccard_join, license_scan, piece_codec, repeated_passages, sharding,
+                           toxicity, url_rules)
 from tidewater.sources.tables import table_path
 
 #: Language folders of example sites that are kept out of or let into the corpus.
@@ -74,3 +74,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return jaccard_join.mark_near_copies(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license notices."""
+    return license_scan.license_report(license_scan.scan_licenses(_table(spark, data_dir, "documents")))
