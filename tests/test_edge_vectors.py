@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewater.operators import ordered, reports, routing, windows
+from tidewater.operators import ordered, panes, reports, routing, windows
 from tidewater.operators.decode import split_decoded, with_activity, with_audit
 from tidewater.plans.activity import action_durations
 from tidewater.plans.audit import delete_alerts
@@ -99,7 +99,7 @@ def test_tumbling_and_sliding_windows(spark):
     e = _events(spark, [("a", 0), ("a", 4999), ("b", 5000), ("a", 9999), ("a", 15000)])
     tumbling = {r["window_start"]: r["events"] for r in windows.tumbling_count(e, "event_time", 5).collect()}
     assert tumbling == {ms(0): 2, ms(5000): 2, ms(15000): 1}
-    sliding = {r["window_start"]: r["events"] for r in windows.sliding_summary(e, "event_time", 10, 5).collect()}
+    sliding = {r["window_start"]: r["events"] for r in panes.sliding_summary(e, "event_time", 10, 5).collect()}
     assert sliding == {ms(-5000): 2, ms(0): 4, ms(5000): 2, ms(10000): 1, ms(15000): 1}
 
 

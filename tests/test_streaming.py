@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import windows
+from tidewater.operators import panes, windows
 from tidewater.plans import activity, audit, posts
 from tidewater.sinks import index
 from tidewater.sources.files import folder_line_stream
@@ -79,45 +79,43 @@ def test_folder_decode_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert events.select("file_name", "line_no").distinct().count() == 4
 
 
-def test_delete_alerts_stream_equals_batch_across_restart(spark, sf0001, scratch_dir):
-    events = audit.file_events(spark, sf0001)
-    src = f"{scratch_dir}/events"
-    os.makedirs(src)
-    pairs = _slices(events, "event_time", 4, scratch_dir, "events")
-    out, cp = f"{scratch_dir}/alerts", f"{scratch_dir}/cp"
-    for p in pairs[:2]:
-        _publish((p[0], p[1].replace(scratch_dir, src)))
-    jobs.start_delete_alerts(_stream(spark, src, events.schema), out, cp).awaitTermination()
-    for p in pairs[2:]:
-        _publish((p[0], p[1].replace(scratch_dir, src)))
-    jobs.start_delete_alerts(_stream(spark, src, events.schema), out, cp).awaitTermination()
-    got = spark.read.parquet(out)
-    want = audit.audit_delete_alerts(spark, sf0001)
-    _same(got.select(*want.columns), want)
+KEYED_JOBS = {
+    "delete alerts": (jobs.start_delete_alerts, audit.file_events, audit.audit_delete_alerts, {"operation": "Delete"}),
+    "action durations": (jobs.start_action_durations, activity.activity_events, activity.activity_action_durations, {}),
+    "running duration": (jobs.start_running_duration, audit.file_events, audit.audit_running_duration, {}),
+}
 
 
-def test_action_durations_stream_equals_batch(spark, sf0001, scratch_dir):
-    events = activity.activity_events(spark, sf0001)
-    src = f"{scratch_dir}/events"
-    os.makedirs(src)
-    for p in _slices(events, "event_time", 3, scratch_dir, "events"):
-        _publish((p[0], p[1].replace(scratch_dir, src)))
-    out, cp = f"{scratch_dir}/durations", f"{scratch_dir}/cp"
-    jobs.start_action_durations(_stream(spark, src, events.schema), out, cp).awaitTermination()
-    want = activity.activity_action_durations(spark, sf0001)
+@pytest.mark.parametrize("job", KEYED_JOBS)
+def test_keyed_stream_equals_batch_though_events_come_batches_late(spark, sf0001, scratch_dir, job):
+    """Every third event comes one batch later than its time says; the job is restarted after each batch."""
+    start, events, batch, closing = KEYED_JOBS[job]
+    events = events(spark, sf0001)
+    low, high = events.agg(F.min(F.unix_millis("event_time")), F.max(F.unix_millis("event_time"))).first()
+    number = F.floor((F.unix_millis("event_time") - low) * 3 / (high - low + 1)) + (F.crc32(F.col("id").cast("string")) % 3 == 0).cast("int")
+    # one made-up event a year later shows the watermark that all others have come
+    last = events.limit(1).withColumns({"event_time": F.lit("2020-11-01").cast("timestamp"), "user": F.lit("last"),
+                                        **{c: F.lit(v) for c, v in closing.items()}})
+    out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    for _ in _batches(spark, f"{scratch_dir}/src", [*[events.where(number == i) for i in range(4)], last]):
+        query = start(_stream(spark, f"{scratch_dir}/src", events.schema), out, cp, delay="4 days")
+        query.awaitTermination()
+    want = batch(spark, sf0001)
     _same(spark.read.parquet(out).select(*want.columns), want)
 
 
-def test_running_duration_stream_equals_batch(spark, sf0001, scratch_dir):
-    events = audit.file_events(spark, sf0001)
-    src = f"{scratch_dir}/events"
-    os.makedirs(src)
-    for p in _slices(events, "event_time", 3, scratch_dir, "events"):
-        _publish((p[0], p[1].replace(scratch_dir, src)))
-    out, cp = f"{scratch_dir}/running", f"{scratch_dir}/cp"
-    jobs.start_running_duration(_stream(spark, src, events.schema), out, cp).awaitTermination()
-    want = audit.audit_running_duration(spark, sf0001)
-    _same(spark.read.parquet(out).select(*want.columns), want)
+def test_idle_users_leave_no_state_behind(spark, scratch_dir):
+    """Deletes of many users, then one much later: only the last user's row waits."""
+    row = "id int, user string, operation string, event_time timestamp, file_name string, line_no int"
+    at = lambda s: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)
+    frames = [spark.createDataFrame([(i, f"u{i}", "Delete", at(s), "f", i) for i in users], row)
+              for s, users in ((0, range(20)), (100, [1]), (200, [1]), (300, [1]))]
+    for _ in _batches(spark, f"{scratch_dir}/src", frames):
+        query = jobs.start_delete_alerts(_stream(spark, f"{scratch_dir}/src", frames[0].schema), f"{scratch_dir}/out",
+                                         f"{scratch_dir}/cp", delay="1 second")
+        query.awaitTermination()
+    kept = query.recentProgress[-1].stateOperators[0].numRowsTotal
+    assert kept <= 12, "the state of 20 idle users is gone"
 
 
 def test_late_split_replays_the_same_way(spark, scratch_dir):
@@ -208,7 +206,7 @@ def test_sliding_and_session_windows_equal_batch(spark, scratch_dir):
         jobs.start_sliding_summary(stream(), f"{scratch_dir}/sliding", f"{scratch_dir}/cp1", delay="10 seconds").awaitTermination()
         jobs.start_session_summary(stream(), "user", f"{scratch_dir}/sessions", f"{scratch_dir}/cp2", delay="10 seconds").awaitTermination()
     past = frames[0].union(frames[1])
-    _same(spark.read.parquet(f"{scratch_dir}/sliding"), windows.sliding_summary(past, "event_time", 10, 5))
+    _same(spark.read.parquet(f"{scratch_dir}/sliding"), panes.sliding_summary(past, "event_time", 10, 5))
     _same(spark.read.parquet(f"{scratch_dir}/sessions"), windows.session_summary(past, "user", "event_time", 5000))
 
 
@@ -227,11 +225,14 @@ def test_window_join_of_two_streams_equals_batch(spark, scratch_dir):
 
 def test_entity_split_delivers_both_branches_and_monitors_them(spark, scratch_dir):
     frames = [_events(spark, r) for r in ([("a", "Customer", 1), ("b", "customer", 2)], [("c", None, 3), ("d", "Customer", 300)], [("e", "x", 900)])]
-    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    src, out, totals = f"{scratch_dir}/src", f"{scratch_dir}/out", []
     for _ in _batches(spark, src, frames):
         stream = lambda: _stream(spark, src, frames[0].schema)
-        jobs.start_entity_split(stream(), out, f"{scratch_dir}/cp1").awaitTermination()
+        split = jobs.start_entity_split(stream(), out, f"{scratch_dir}/cp1")
+        split.awaitTermination()
+        totals += jobs.branch_totals(split)
         jobs.start_branch_monitor(stream(), f"{scratch_dir}/rates", f"{scratch_dir}/cp2").awaitTermination()
+    assert totals == [(0, 1, 1), (1, 1, 1), (2, 0, 1)]
     main, side, merged = (jobs.read_output(spark, out, p) for p in ("main", "side", "merged"))
     assert sorted(r.user for r in main.collect()) == ["a", "d"] and main.columns == frames[0].columns
     assert sorted(tuple(r) for r in side.collect()) == [("b", 1), ("c", 1), ("e", 1)]
@@ -271,3 +272,25 @@ def test_two_streams_update_one_index(spark, scratch_dir):
     assert set(docs) == {"1", "2", "3"} and "one" in docs["1"] and "two" in docs["2"]
     count = lambda part: jobs.read_output(spark, out, part).count()
     assert [count(p) for p in ("published", "popular", "quarantine", "without_id")] == [6, 3, 2, 2]
+
+
+def test_snapshot_replaces_the_batches_it_covers(spark, sf0001, scratch_dir):
+    log, stored = spark.read.parquet(f"{sf0001}/tweet_log.parquet"), spark.read.parquet(f"{sf0001}/tweet_index.parquet")
+    part = F.crc32(F.col("offset").cast("string")) % 4
+    idx, src, cp = f"{scratch_dir}/index", f"{scratch_dir}/src", f"{scratch_dir}/cp"
+    for i, _ in enumerate(_batches(spark, src, [log.where(part == i) for i in range(4)])):
+        index.start_upsert(_stream(spark, src, log.schema), idx, cp).awaitTermination()
+        if i == 1:
+            index.compact(spark, idx, stored)  # covers batch 0
+    want = posts.upsert_documents(stored, log)
+    _same(index.current_documents(spark, idx), want)
+    index.compact(spark, idx)
+    for d, _, names in os.walk(f"{idx}/updates"):
+        if not d.endswith("batch=3"):
+            for n in names:
+                if n.endswith(".parquet"):
+                    with open(f"{d}/{n}", "wb") as f:
+                        f.write(b"damaged for the test: nobody reads it any more")
+    _same(index.current_documents(spark, idx), want)
+    index.upsert_batch(log.where(part == 1), 1, idx, cp)  # a replay of a covered batch
+    _same(index.current_documents(spark, idx), want)

@@ -22,6 +22,9 @@ ORDER_DATE_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{1,2}\z"
 
 MICROS_PER_SECOND = 1_000_000
 
+#: Epoch milliseconds from the first to the last instant of the years 1 to 9999, which a timestamp holds.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,8 +48,9 @@ def split_fields(text: str | Column, sep: str = ",") -> Column:
 
 
 def epoch_ms_to_time(ms: str | Column) -> Column:
-    """Epoch milliseconds as a timestamp (an instant, independent of zone)."""
-    return F.timestamp_millis(col_(ms))
+    """Epoch milliseconds as a timestamp (an instant, independent of zone); null
+    outside the years 1 to 9999, as when a producer sends nanoseconds."""
+    return F.timestamp_millis(F.when(col_(ms).between(FIRST_MS, LAST_MS), col_(ms)))
 
 
 def time_to_epoch_ms(ts: str | Column) -> Column:

@@ -2,7 +2,8 @@
 
 Audit and activity lines are comma-separated: every double quote is deleted
 first, so a quoted comma still splits.  Extra trailing fields are ignored; a
-line with too few fields or a non-integer numeric field does not decode.
+line with too few fields, a non-integer numeric field or a time that no timestamp
+holds does not decode.
 Posts are JSON objects decoded against ``schemas.post_schema``; a record that
 is not one JSON object, or whose fields hold the wrong JSON type at any typed
 depth, does not decode.
@@ -49,21 +50,24 @@ def _decode_fields(df: DataFrame, text: str | Column, spec: list[tuple[str, int,
     return out.withColumn("decoded", F.coalesce(ok, F.lit(False))).drop("_n")
 
 
+def _with_event_time(df: DataFrame) -> DataFrame:
+    timed = df.withColumn("event_time", epoch_ms_to_time("_ts_ms")).drop("_ts_ms")
+    return timed.withColumn("decoded", F.col("decoded") & F.col("event_time").isNotNull())
+
+
 def with_audit(df: DataFrame, text: str | Column) -> DataFrame:
     """Add the seven audit fields (``timestamp`` as ``event_time``) and
     ``decoded``."""
     spec = [("id", 0, "int"), ("user", 1, None), ("entity", 2, None), ("operation", 3, None),
             ("_ts_ms", 4, "bigint"), ("duration", 5, "int"), ("count", 6, "int")]
-    out = _decode_fields(df, text, spec, 7)
-    return out.withColumn("event_time", epoch_ms_to_time("_ts_ms")).drop("_ts_ms")
+    return _with_event_time(_decode_fields(df, text, spec, 7))
 
 
 def with_activity(df: DataFrame, text: str | Column) -> DataFrame:
     """Add the four activity fields (``timestamp`` as ``event_time``) and
     ``decoded``."""
     spec = [("id", 0, "int"), ("user", 1, None), ("action", 2, None), ("_ts_ms", 3, "bigint")]
-    out = _decode_fields(df, text, spec, 4)
-    return out.withColumn("event_time", epoch_ms_to_time("_ts_ms")).drop("_ts_ms")
+    return _with_event_time(_decode_fields(df, text, spec, 4))
 
 
 def split_decoded(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import time_to_epoch_ms, utc_date, utc_hour
-from tidewater.operators import ordered, windows
+from tidewater.operators import ordered, panes, windows
 from tidewater.operators.decode import ACTIVITY_COLUMNS, split_decoded, with_activity
 from tidewater.sources.tables import read_table
 
@@ -190,3 +190,19 @@ SELECT "partition", "offset", "user", session_start, event_time AS session_end,
        epoch_ms(event_time) - epoch_ms(session_start) AS length_ms, CAST(v - last_v AS BIGINT) AS views
 FROM d WHERE action = 'logout' AND last_action = 'login'
 """
+
+
+def user_peak_hour(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
+    """Each user's busiest hour to the second, for rate limits and capacity planning.
+
+    An hour may start at any second.  Producer retries count once.
+    """
+    return panes.busiest_window(activity_events(spark, data_dir, distinct_payloads=True), ["user"], "event_time", seconds)
+
+
+USER_PEAK_HOUR_SQL = f"""
+WITH e AS (SELECT "user" AS u, epoch_ms(event_time) // 1000 AS s FROM ({DECODED_DISTINCT_ACTIVITY_SQL})),
+p AS (SELECT u, s, count(*) OVER (PARTITION BY u ORDER BY s RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING) AS n FROM e)
+SELECT u AS "user", count(*) AS events, max(n) AS peak_events, epoch_ms(max_by(s, (n, s))::BIGINT * 1000) AS peak_start
+FROM p GROUP BY u
+"""

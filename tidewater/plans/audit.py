@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import time_to_epoch_ms, utc_hour
-from tidewater.operators import ordered, routing, windows
+from tidewater.operators import ordered, panes, routing, windows
 from tidewater.operators.decode import AUDIT_COLUMNS, split_decoded, with_audit
 from tidewater.plans.activity import DECODED_ACTIVITY_SQL, activity_events
 from tidewater.sinks.text import hour_folder
@@ -131,7 +131,7 @@ GROUP BY w
 
 def audit_sliding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic events per ten-second window sliding by five seconds."""
-    return windows.sliding_summary(topic_events(spark, data_dir), "event_time", 10, 5)
+    return panes.sliding_summary(topic_events(spark, data_dir), "event_time", 10, 5)
 
 
 AUDIT_SLIDING_SUMMARY_SQL = f"""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import mentions_any, routing_key, strict_int, url_host, utc_date, utc_hour
-from tidewater.operators import ordered, windows
+from tidewater.operators import ordered, panes, windows
 from tidewater.operators.decode import (encode_post, flat_post_columns, parse_object, post_event_time, with_parsed,
                                         with_post)
 from tidewater.session import stored
@@ -320,7 +320,7 @@ def _timed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_sliding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decodable records per ten-second event-time window sliding by five."""
-    return windows.sliding_summary(_timed_posts(spark, data_dir), "event_time", 10, 5, count_col="posts")
+    return panes.sliding_summary(_timed_posts(spark, data_dir), "event_time", 10, 5, count_col="posts")
 
 
 def tweet_name_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 5000) -> DataFrame:

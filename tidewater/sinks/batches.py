@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,13 +28,6 @@ def read_part(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/{part}").drop("stream", "batch")
 
 
-def earlier_batches(spark: SparkSession, out_dir: str, part: str, checkpoint: str, batch_id: int) -> DataFrame | None:
-    """This stream's rows of ``part`` from batches before ``batch_id``; None when
-    nothing was written yet.  Any other failure to read is raised."""
-    try:
-        rows = spark.read.parquet(f"{out_dir}/{part}/stream={stream_id(spark, checkpoint)}")
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return rows.where(rows["batch"] < batch_id)
+def read_batch(spark: SparkSession, out_dir: str, part: str, checkpoint: str, batch_id: int) -> DataFrame:
+    """What one micro-batch of this stream wrote to ``part``."""
+    return spark.read.parquet(f"{out_dir}/{part}/stream={stream_id(spark, checkpoint)}/batch={batch_id}")

@@ -9,8 +9,8 @@ checkpoint resumes where the last committed micro-batch ended:
   batch id with ``foreachBatch``, so a replayed batch overwrites its own output:
   no loss and no duplicates;
 * windows are counted with a watermark and written once, when they close;
-* keyed-state jobs keep their per-key state in the checkpoint's state store
-  (``applyInPandasWithState``) and write through the exactly-once file sink;
+* keyed-state jobs hold each key's rows until the watermark has passed them, apply
+  their rule in event-time order, and write through the exactly-once file sink;
 * the late-event split stores each batch's highest event time beside its
   output, so a replay classifies rows exactly as the first run did.
 
@@ -22,22 +22,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidewater.functions.columns import time_to_epoch_ms
+from tidewater.functions.columns import epoch_ms_to_time, time_to_epoch_ms
 from tidewater.operators import windows
 from tidewater.operators.routing import is_customer, is_late, labelled_branches, merge_tagged, split_by
 from tidewater.plans import posts
-from tidewater.sinks.batches import earlier_batches, read_part, write_parts
+from tidewater.sinks.batches import read_batch, read_part, write_parts
 from tidewater.sinks.index import batch_winners
 from tidewater.sinks.text import stream_hourly_text
 from tidewater.streaming import state
 
 Decoder = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BRANCHES = "branches"
+#: How long the keyed jobs wait for late records.
+LATEST_ARRIVAL = "30 minutes"
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -99,7 +104,7 @@ def start_rate_monitor(stream: DataFrame, label: str, time_col: str, out_dir: st
 def start_sliding_summary(events: DataFrame, out_dir: str, checkpoint: str, size_s: int = 10, slide_s: int = 5,
                           delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Count and time range of every sliding window, written as it closes."""
-    summary = windows.sliding_summary(events.withWatermark("event_time", delay), "event_time", size_s, slide_s)
+    summary = windows.streaming_sliding_summary(events.withWatermark("event_time", delay), "event_time", size_s, slide_s)
     return _to_parquet(summary, out_dir, checkpoint, trigger)
 
 
@@ -125,13 +130,24 @@ def start_window_join(left: DataFrame, right: DataFrame, key: str, left_cols: li
 
 def start_entity_split(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Deliver Customer events whole to ``main``, all others as ``(user, 1)`` to
-    ``side``, and both as one tagged output to ``merged``."""
+    ``side``, and both as one tagged output to ``merged``.
+
+    The job counts both branches as it runs: ``branch_totals`` reads them from its progress.
+    """
     def parts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         main, side = split_by(batch, is_customer("entity"))
         pair = [F.col("user"), F.lit(1).alias("n")]
         return {"main": main, "side": side.select(*pair), "merged": merge_tagged(main, side, pair, pair)}
 
-    return _start_parts(events, parts, out_dir, checkpoint, trigger)
+    customers = F.count_if(is_customer("entity"))
+    counted = events.observe(BRANCHES, customers.alias("main"), (F.count(F.lit(1)) - customers).alias("side"))
+    return _start_parts(counted, parts, out_dir, checkpoint, trigger)
+
+
+def branch_totals(query: StreamingQuery) -> list[tuple[int, int, int]]:
+    """(batch, events in ``main``, events in ``side``) of an entity split's latest micro-batches."""
+    seen = [(p.batchId, p.observedMetrics.get(BRANCHES)) for p in query.recentProgress]
+    return [(batch, row.main, row.side) for batch, row in seen if row]
 
 
 def start_branch_monitor(events: DataFrame, out_dir: str, checkpoint: str, seconds: int = 5, delay: str = "1 minute",
@@ -159,9 +175,17 @@ def start_post_delivery(raw: DataFrame, out_dir: str, checkpoint: str, terms: li
     return _start_parts(raw, parts, out_dir, checkpoint, trigger)
 
 
-def _stateful(events: DataFrame, key: str, fn, output: str, state_schema: str) -> DataFrame:
-    return events.groupBy(key).applyInPandasWithState(fn, output, state_schema, "append",
-                                                      GroupStateTimeout.NoTimeout)
+def _start_keyed(events: DataFrame, rule: state.KeyedRule, columns: dict[str, Column], delay: str, out_dir: str,
+                 checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Run a keyed rule per user.  Its state needs the RocksDB store, which a query takes over at its start."""
+    found = state.in_event_order(events, "user", rule, delay).withColumns(columns)
+    conf = events.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _to_parquet(found.drop("event_ms", "previous_ms", "started_ms", "ended_ms"), out_dir, checkpoint, trigger)
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def _to_parquet(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -171,32 +195,26 @@ def _to_parquet(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | No
 
 
 def start_delete_alerts(events: DataFrame, out_dir: str, checkpoint: str, threshold_ms: int = 3000,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Alerts for Deletes closer than ``threshold_ms`` to the user's previous
-    Delete, with each user's last Delete time kept across restarts."""
-    deletes = events.where(F.col("operation") == "Delete").select("file_name", "line_no", "user", "event_time", "id")
-    alerts = _stateful(deletes, "user", state.delete_alerts(threshold_ms), state.DELETE_ALERT_OUTPUT,
-                       state.DELETE_ALERT_STATE)
-    return _to_parquet(alerts, out_dir, checkpoint, trigger)
+                        delay: str = LATEST_ARRIVAL, trigger: dict | None = None) -> StreamingQuery:
+    """Alerts for Deletes less than ``threshold_ms`` after the user's previous Delete."""
+    return _start_keyed(events.where(F.col("operation") == "Delete"), state.close_repeats(threshold_ms),
+                        {"event_time": epoch_ms_to_time("event_ms"), "previous_time": epoch_ms_to_time("previous_ms")},
+                        delay, out_dir, checkpoint, trigger)
 
 
-def start_action_durations(events: DataFrame, out_dir: str, checkpoint: str,
+def start_action_durations(events: DataFrame, out_dir: str, checkpoint: str, delay: str = LATEST_ARRIVAL,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Action durations by the activity rule, per-user state kept across
-    micro-batches and restarts."""
-    cols = ["partition", "offset", "user", "action", "event_time", "id"]
-    out = _stateful(events.select(*cols), "user", state.action_durations, state.ACTION_DURATION_OUTPUT,
-                    state.ACTION_DURATION_STATE)
-    return _to_parquet(out, out_dir, checkpoint, trigger)
+    """How long each action of a user lasted until the next one."""
+    return _start_keyed(events, state.action_durations(),
+                        {"started": epoch_ms_to_time("started_ms"), "ended": epoch_ms_to_time("ended_ms")},
+                        delay, out_dir, checkpoint, trigger)
 
 
-def start_running_duration(events: DataFrame, out_dir: str, checkpoint: str,
+def start_running_duration(events: DataFrame, out_dir: str, checkpoint: str, delay: str = LATEST_ARRIVAL,
                            trigger: dict | None = None) -> StreamingQuery:
     """Running duration per user, one output per event."""
-    cols = ["file_name", "line_no", "user", "event_time", "id", "duration"]
-    out = _stateful(events.select(*cols), "user", state.running_duration, state.RUNNING_DURATION_OUTPUT,
-                    state.RUNNING_DURATION_STATE)
-    return _to_parquet(out, out_dir, checkpoint, trigger)
+    return _start_keyed(events, state.running_duration(), {"event_time": epoch_ms_to_time("event_ms")},
+                        delay, out_dir, checkpoint, trigger)
 
 
 def start_late_split(events: DataFrame, out_dir: str, checkpoint: str, window_seconds: int = 1,
@@ -204,16 +222,15 @@ def start_late_split(events: DataFrame, out_dir: str, checkpoint: str, window_se
     """Split each micro-batch into ``on_time`` and ``late`` rows against the
     greatest event time of all earlier micro-batches (a zero-delay watermark).
 
-    Each batch stores its greatest event time under ``marks``; a replayed
-    batch reads only marks of earlier batches, so it splits the same way.
+    Each batch stores the greatest event time so far under ``marks`` and reads only
+    the mark of the batch before it, so a replayed batch splits the same way.
     """
     def parts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        marks = earlier_batches(batch.sparkSession, out_dir, "marks", checkpoint, batch_id)
-        mark = marks.agg(F.max("max_event")).first()[0] if marks else None
+        mark = read_batch(batch.sparkSession, out_dir, "marks", checkpoint, batch_id - 1).first()[0] if batch_id else None
         tagged = batch.withColumn("_wm", F.lit(mark).cast("timestamp"))
         late = is_late("event_time", "_wm", window_seconds)
         return {"on_time": tagged.where(~late).drop("_wm"), "late": tagged.where(late).drop("_wm"),
-                "marks": batch.agg(F.max("event_time").alias("max_event"))}
+                "marks": batch.agg(F.greatest(F.max("event_time"), F.lit(mark).cast("timestamp")).alias("max_event"))}
 
     return _start_parts(events, parts, out_dir, checkpoint, trigger)
 

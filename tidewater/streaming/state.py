@@ -1,107 +1,165 @@
-"""Per-key state functions for ``applyInPandasWithState``.
-
-Each function receives one key's rows of a micro-batch (in chunks, in no
-order), sorts them by the job's order, applies the rule with the state left by
-earlier micro-batches, and stores the new state.  State is a few scalars per
-key, so a busy key costs memory only in proportion to one micro-batch; size
-micro-batches with ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``.
-
-Rows of a later micro-batch that are older than the stored state are applied
-after it (arrival order across batches), as a stream must.
+"""Rules that keep state per key, applied in event-time order.
+
+Records of one key can arrive in any order and some come minutes late.  Each key
+therefore holds its rows until the stream's watermark has passed them; only then
+does the rule see them, sorted, so the result is that of a batch job over the same
+rows.  The watermark's delay says how long to wait.  Rows that come later still are
+left out, and Spark counts them in the query's progress
+(``numRowsDroppedByWatermark``).
+
+What a key holds is its rows of the last ``delay`` and the few values of its rule.
+A rule that looks back only so far says so with ``look_back_ms``: an idle key's values
+then go once the watermark shows that they cannot matter any more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql.streaming.state import GroupState
-
-DELETE_ALERT_OUTPUT = "file_name string, line_no int, user string, event_time timestamp, previous_time timestamp, gap_ms long"
-DELETE_ALERT_STATE = "last_ms long"
-
-ACTION_DURATION_OUTPUT = ("partition int, offset long, user string, action string, started timestamp, "
-                          "ended timestamp, duration_ms long")
-ACTION_DURATION_STATE = "action string, last_ms long"
-
-RUNNING_DURATION_OUTPUT = "file_name string, line_no int, user string, event_time timestamp, running_duration long"
-RUNNING_DURATION_STATE = "total long"
-
-
-def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    frames = [c for c in chunks if len(c)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(order, kind="mergesort", ignore_index=True)
-
-
-def _ms(ts: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(ts).astype("datetime64[us]").astype("int64") // 1000).to_numpy()
-
-
-def delete_alerts(threshold_ms: int):
-    """State: time of the user's last Delete.  A Delete alerts when it follows
-    the last one by less than ``threshold_ms``; every Delete becomes the last."""
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _gather(chunks, ["event_time", "id", "file_name", "line_no"])
-        if rows.empty:
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from tidewater.functions.columns import time_to_epoch_ms
+
+#: What a rule returns: output rows and the key's new values, None for none.
+Applied = tuple[list[tuple], tuple | None]
+
+
+@dataclass(frozen=True)
+class KeyedRule:
+    """``apply`` gets a key, its next rows in ``order`` and the values that the rows before left."""
+    columns: str
+    order: list[str]
+    values: str
+    output: str
+    apply: Callable[[str, list[Row], tuple | None], Applied]
+    look_back_ms: int | None = None
+
+
+class InEventOrder(StatefulProcessor):
+    """Holds a key's rows until the watermark passes them, then applies the rule.
+
+    One timer per key, at its earliest waiting row, wakes it.
+    """
+
+    def __init__(self, rule: KeyedRule):
+        self.rule = rule
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", f"event_ms long, {self.rule.columns}")
+        self.values = handle.getValueState("values", self.rule.values)
+        self.times = handle.getValueState("times", "due long, last long")
+        columns = [c.split()[0] for c in self.rule.columns.split(", ")]
+        self.make_row = Row("event_ms", *columns)
+        self.to_output = Row(*[c.split()[0] for c in self.rule.output.split(", ")])
+        self.place = [(["event_ms", *columns]).index(c) for c in self.rule.order]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new = [tuple(r)[1:] for r in rows]  # without the key
+        first = min(r[0] for r in new)
+        self.waiting.appendList(new)
+        due, last = self.times.get() if self.times.exists() else (None, None)
+        if due is None or first < due:
+            self.handle.registerTimer(first)
+            self.times.update((first, last))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        due, last = self.times.get() if self.times.exists() else (None, None)
+        if due is None:
+            if last is not None and last + self.rule.look_back_ms <= watermark:
+                self.values.clear()
+                self.times.clear()
+            return
+        if due > watermark:
             return
-        ms = _ms(rows["event_time"])
-        prev = np.empty(len(ms), dtype="float64")
-        prev[0] = state.get[0] if state.exists else np.nan
-        prev[1:] = ms[:-1]
-        gap = ms - prev
-        hit = ~np.isnan(prev) & (gap < threshold_ms)
-        state.update((int(ms[-1]),))
-        out = rows.loc[hit, ["file_name", "line_no", "user", "event_time"]].copy()
-        out["previous_time"] = pd.to_datetime(prev[hit].astype("int64"), unit="ms")
-        out["gap_ms"] = gap[hit].astype("int64")
-        yield out
-    return fn
-
-
-def action_durations(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State: the user's last action and its time (cleared by logout).  A
-    record that is not login emits the stored action with its duration."""
-    rows = _gather(chunks, ["event_time", "id", "partition", "offset"])
-    if rows.empty:
-        return
-    ms = _ms(rows["event_time"])
-    actions = rows["action"].to_numpy(dtype=object)
-    prev_action = np.empty(len(rows), dtype=object)
-    prev_ms = np.empty(len(rows), dtype="float64")
-    if state.exists:
-        prev_action[0], prev_ms[0] = state.get
-    else:
-        prev_action[0], prev_ms[0] = None, np.nan
-    prev_action[1:] = actions[:-1]
-    prev_ms[1:] = ms[:-1]
-    closed = np.array([a is None or a == "logout" for a in prev_action])
-    hit = ~closed & (actions != "login")
-    if actions[-1] == "logout":
-        state.remove()
-    else:
-        state.update((actions[-1], int(ms[-1])))
-    out = rows.loc[hit, ["partition", "offset", "user"]].copy()
-    out["action"] = prev_action[hit]
-    out["started"] = pd.to_datetime(prev_ms[hit].astype("int64"), unit="ms")
-    out["ended"] = rows.loc[hit, "event_time"].to_numpy()
-    out["duration_ms"] = (ms[hit] - prev_ms[hit]).astype("int64")
-    yield out
-
-
-def running_duration(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State: the user's total duration so far.  Every event emits the total
-    up to it; events tied on (event time, id) share one total."""
-    rows = _gather(chunks, ["event_time", "id"])
-    if rows.empty:
-        return
-    base = state.get[0] if state.exists else 0
-    total = rows["duration"].astype("int64").cumsum() + base
-    peers = rows.groupby(["event_time", "id"], sort=False)["duration"].transform("size")
-    last_of_peer = total.groupby([rows["event_time"], rows["id"]]).transform("max")
-    state.update((int(total.iloc[-1]),))
-    out = rows[["file_name", "line_no", "user", "event_time"]].copy()
-    out["running_duration"] = np.where(peers > 1, last_of_peer, total).astype("int64")
-    yield out
+        rows = sorted(self.waiting.get(), key=lambda r: [r[i] for i in self.place])
+        ready = [self.make_row(*r) for r in rows if r[0] <= watermark]
+        later = [tuple(r) for r in rows if r[0] > watermark]
+        found, values = self.rule.apply(key[0], ready, tuple(self.values.get()) if self.values.exists() else None)
+        if values is None:
+            self.values.clear()
+        else:
+            self.values.update(values)
+        if later:
+            self.waiting.put(later)
+            due = min(r[0] for r in later)
+            self.handle.registerTimer(due)
+            self.times.update((due, None))
+        else:
+            self.waiting.clear()
+            if values is not None and self.rule.look_back_ms is not None:
+                last = max(r.event_ms for r in ready)
+                self.handle.registerTimer(last + self.rule.look_back_ms)
+                self.times.update((None, last))
+            else:
+                self.times.clear()
+        for row in found:
+            yield self.to_output(*row)
+
+    def close(self) -> None:
+        pass
+
+
+def in_event_order(events: DataFrame, key: str, rule: KeyedRule, delay: str) -> DataFrame:
+    """The rule's output over a stream of ``events`` with an ``event_time``; times come
+    out as epoch milliseconds."""
+    columns = [c.split()[0] for c in rule.columns.split(", ")]
+    rows = (events.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+            .select(key, time_to_epoch_ms("event_time").alias("event_ms"), *columns, "event_time"))
+    return rows.groupBy(key).transformWithState(InEventOrder(rule), rule.output, "append", "EventTime")
+
+
+def close_repeats(threshold_ms: int) -> KeyedRule:
+    """Rows that follow the key's previous row by less than ``threshold_ms``.
+
+    A row older than that can cause no alert, so idle keys keep nothing.
+    """
+    def apply(key: str, rows: list[Row], values: tuple | None) -> Applied:
+        found, last = [], values and values[0]
+        for r in rows:
+            if last is not None and r.event_ms - last < threshold_ms:
+                found.append((r.file_name, r.line_no, key, r.event_ms, last, r.event_ms - last))
+            last = r.event_ms
+        return found, (last,)
+
+    return KeyedRule("id int, file_name string, line_no int", ["event_ms", "id", "file_name", "line_no"], "last_ms long",
+                     "file_name string, line_no int, user string, event_ms long, previous_ms long, gap_ms long",
+                     apply, threshold_ms)
+
+
+def action_durations() -> KeyedRule:
+    """How long each action lasted: every record but ``login`` ends the action before
+    it, unless that was ``logout``."""
+    def apply(key: str, rows: list[Row], values: tuple | None) -> Applied:
+        found = []
+        for r in rows:
+            if values and r.action != "login":
+                action, since = values
+                found.append((r.partition, r.offset, key, action, since, r.event_ms, r.event_ms - since))
+            values = None if r.action == "logout" else (r.action, r.event_ms)
+        return found, values
+
+    return KeyedRule("id int, partition int, offset long, action string", ["event_ms", "id", "partition", "offset"],
+                     "action string, since_ms long", "partition int, offset long, user string, action string, started_ms long, "
+                     "ended_ms long, duration_ms long", apply)
+
+
+def running_duration() -> KeyedRule:
+    """The key's total duration up to each row; rows tied on time and id share one total."""
+    def apply(key: str, rows: list[Row], values: tuple | None) -> Applied:
+        total, found, tied = values[0] if values else 0, [], []
+        for i, r in enumerate(rows):
+            total += r.duration
+            tied.append(r)
+            if i + 1 == len(rows) or (rows[i + 1].event_ms, rows[i + 1].id) != (r.event_ms, r.id):
+                found += [(t.file_name, t.line_no, key, t.event_ms, total) for t in tied]
+                tied = []
+        return found, (total,)
+
+    return KeyedRule("id int, file_name string, line_no int, duration int", ["event_ms", "id"], "total long",
+                     "file_name string, line_no int, user string, event_ms long, running_duration long", apply)
