@@ -2,13 +2,17 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidewater.operators import ordered, panes, reports, routing, windows
+from tidewater.operators import decode, ordered, panes, reports, routing, windows
 from tidewater.operators.decode import split_decoded, with_activity, with_audit
 from tidewater.plans.activity import action_durations
 from tidewater.plans.audit import delete_alerts
 from tidewater.plans.orders import split_order_intake
+from tidewater.sinks.topics import producer_options
+from tidewater.sources import csv, topics
 
 ORDERS = [
     (1, "Ada", "Pen", "2019/11/01", 2, 10.0, "a:b"),
@@ -174,3 +178,32 @@ def test_chunked_scans_match_brute_force_with_a_hot_key(spark):
     unique = [r for r in got_prev if sum(1 for x in rows if (x[0], x[1], x[2]) == (r["user"], r["event_time"], r["id"])) == 1]
     assert all(r["prev_event_time"] == want_prev[(r["user"], r["event_time"], r["id"])] for r in unique)
     assert chunked.select(ordered.CHUNK).distinct().count() > 5
+
+
+def test_times_that_no_timestamp_holds_are_bad_lines(spark):
+    """Nanoseconds and other long numbers, made up for the test, end no job."""
+    times = ["1572825600000", "1572825600000000000", "-9223372036854775808", "253402300799999", "253402300800000"]
+    lines = spark.createDataFrame([(f"1,u,Customer,Query,{t},1,1", f"1,u,login,{t}", t) for t in times], "a string, b string, t string")
+    for decoded in (decode.with_audit(lines, "a"), decode.with_activity(lines, "b")):
+        assert [r.decoded for r in decoded.collect()] == [True, False, False, True, False]
+        assert decoded.where("decoded = (event_time IS NULL)").count() == 0
+    assert [r.ok for r in lines.select(decode.post_event_time("t").isNotNull().alias("ok")).collect()] == [True, False, False, True, False]
+
+
+def test_csv_readers(spark, scratch_dir):
+    with open(f"{scratch_dir}/orders.csv", "w") as f:
+        f.write('id,name\n1,"a, b"\n2,c\n')
+    typed = csv.read_csv_typed(spark, f"{scratch_dir}/orders.csv", T.StructType().add("n", T.IntegerType()).add("label", T.StringType()))
+    assert [tuple(r) for r in typed.collect()] == [(1, "a, b"), (2, "c")]
+    named = csv.read_csv_named(spark, f"{scratch_dir}/orders.csv", ["first", "second"])
+    assert [tuple(r) for r in named.collect()][1] == ("2", "c") and named.columns == ["first", "second"]
+    with pytest.raises(Exception):
+        csv.read_csv_typed(spark, f"{scratch_dir}/orders.csv", T.StructType().add("n", T.IntegerType()).add("label", T.IntegerType())).collect()
+    assert {tuple(r) for r in csv.literal_table(spark, {"a": 1, "b": 2}, "k string, v int").collect()} == {("a", 1), ("b", 2)}
+
+
+def test_topic_options():
+    assert topics.replay_offsets("t", 3, 15, 5) == ('{"t": {"3": 15}}', '{"t": {"3": 20}}')
+    assert topics.replay_offsets("t", 3, 15, None)[1] == '{"t": {"3": -1}}'
+    options = producer_options("host:9092")
+    assert options["kafka.acks"] == "all" and options["kafka.enable.idempotence"] == "true"

@@ -294,3 +294,21 @@ def test_snapshot_replaces_the_batches_it_covers(spark, sf0001, scratch_dir):
     _same(index.current_documents(spark, idx), want)
     index.upsert_batch(log.where(part == 1), 1, idx, cp)  # a replay of a covered batch
     _same(index.current_documents(spark, idx), want)
+
+
+def test_post_consumer_and_follower_filter_resume(spark, sf0001, scratch_dir):
+    """Both jobs are restarted after each of three batches; odd payloads are made up for the test."""
+    log = spark.read.parquet(f"{sf0001}/tweet_log.parquet").select("key", "value", "partition", "offset")
+    odd = spark.createDataFrame([(b"k", b"{", 0, -1), (None, b'{"user":{"followers_count":"20000"}, "x": 1 }', 0, -2)], log.schema)
+    third = F.crc32(F.col("offset").cast("string")) % 2
+    src = f"{scratch_dir}/src"
+    for _ in _batches(spark, src, [log.where(third == 0), log.where(third == 1), odd]):
+        jobs.start_post_consumer(_stream(spark, src, log.schema), f"{scratch_dir}/read", f"{scratch_dir}/cp1").awaitTermination()
+        jobs.start_follower_filter(_stream(spark, src, log.schema), f"{scratch_dir}/popular", f"{scratch_dir}/cp2").awaitTermination()
+    fields, bad = posts.consumer_fields(log.unionByName(odd))
+    _same(jobs.read_output(spark, f"{scratch_dir}/read", "posts").select(*fields.columns), fields)
+    _same(jobs.read_output(spark, f"{scratch_dir}/read", "quarantine").select(*bad.columns), bad)
+    assert bad.where("value = X'7B' AND reason = 'invalid_json'").count() == 1
+    popular = spark.read.parquet(f"{scratch_dir}/popular")
+    _same(popular, posts.popular_posts(log.unionByName(odd)).select("key", "value"))
+    assert popular.where("key IS NULL").count() == 1

@@ -106,6 +106,18 @@ def word_tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(col_(text)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def letter_runs(text: str | Column) -> Column:
+    """Maximal runs of Unicode letters and digits, each lower-cased by itself, in
+    order; lower-casing first would split words whose small letters need a mark."""
+    return F.transform(F.regexp_extract_all(col_(text), F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)
+
+
+def utc_clock(ts: str | Column) -> Column:
+    """The UTC time of day of an instant as ``HH:mm:ss``."""
+    s = F.pmod(F.unix_seconds(col_(ts)), F.lit(86400))
+    return F.format_string("%02d:%02d:%02d", (s / 3600).cast("int"), (s % 3600 / 60).cast("int"), (s % 60).cast("int"))
+
+
 def mentions_any(text: str | Column, terms: list[str]) -> Column:
     """True when the text holds any term as a whole token, ignoring case."""
     wanted = F.array(*[F.lit(t.lower()) for t in terms])

@@ -135,7 +135,7 @@ def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_ms: int, tie_b
     order = [time_col] + list(tie_break or [])
     chunked = chunk_rows(df, keys, order, chunks)
     with_prev = previous_row(chunked, keys, order, [time_col], prefix="_prev_")
-    gap = F.unix_millis(F.col(time_col)) - F.unix_millis(F.col(f"_prev_{time_col}"))
+    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col(f"_prev_{time_col}"))
     marked = with_prev.withColumn(
-        "_start", F.when(F.col(f"_prev_{time_col}").isNull() | (gap > gap_ms), F.col(time_col)))
+        "_start", F.when(F.col(f"_prev_{time_col}").isNull() | (gap > gap_ms * 1000), F.col(time_col)))
     return running_max(marked, keys, order, "_start", "session_start").drop("_start", f"_prev_{time_col}", CHUNK)

@@ -20,21 +20,21 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import floor_time
 
-RUN_COLUMNS = ["first_start", "last_start", "n", "low", "high"]
-
-
-def window_runs(df: DataFrame, time_col: str, size_s: int, slide_s: int, keys: list[str] | None = None) -> DataFrame:
+def window_runs(df: DataFrame, time_col: str, size_s: int, slide_s: int, keys: list[str] | None = None,
+                range_col: str | None = None) -> DataFrame:
     """Runs of neighbouring windows with the same rows.
 
     Windows are ``size_s`` long, half-open and start at every multiple of ``slide_s``
     since the epoch.  A run has its ``first_start`` and ``last_start`` in epoch seconds, the
-    number ``n`` of rows and their least and greatest time, ``low`` and ``high``.
+    number ``n`` of rows and their least and greatest ``range_col`` (a timestamp, by default
+    the time itself), ``low`` and ``high``.
     Rows without a time are left out.
     """
     keys, pane = keys or [], gcd(size_s, slide_s)
     at = F.unix_seconds(floor_time(time_col, pane))
     panes = (df.where(F.col(time_col).isNotNull()).groupBy(*keys, at.alias("_pane"))
-             .agg(F.count(F.lit(1)).alias("n"), F.min(time_col).alias("low"), F.max(time_col).alias("high")))
+             .agg(F.count(F.lit(1)).alias("n"), F.min(range_col or time_col).alias("low"),
+                  F.max(range_col or time_col).alias("high")))
 
     own = F.struct("n", "low", "high")
     begins = F.col("_pane") - F.pmod("_pane", F.lit(size_s))
@@ -62,12 +62,14 @@ def window_runs(df: DataFrame, time_col: str, size_s: int, slide_s: int, keys: l
 
 
 def sliding_summary(df: DataFrame, time_col: str, size_s: int, slide_s: int, count_col: str = "events",
-                    min_col: str = "min_event", max_col: str = "max_event") -> DataFrame:
-    """Count and time range of every non-empty sliding window."""
+                    min_col: str = "min_event", max_col: str = "max_event", keys: list[str] | None = None,
+                    range_col: str | None = None) -> DataFrame:
+    """Count and time range of every non-empty sliding window (and key)."""
     starts = F.explode(F.sequence("first_start", "last_start", F.lit(slide_s).cast("long")))
-    return (window_runs(df, time_col, size_s, slide_s)
-            .select(starts.alias("_start"), "n", "low", "high")
-            .select(F.timestamp_seconds("_start").alias("window_start"), F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"),
+    return (window_runs(df, time_col, size_s, slide_s, keys, range_col)
+            .select(*(keys or []), starts.alias("_start"), "n", "low", "high")
+            .select(*(keys or []), F.timestamp_seconds("_start").alias("window_start"),
+                    F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"),
                     F.col("n").alias(count_col), F.col("low").alias(min_col), F.col("high").alias(max_col)))
 
 

@@ -17,10 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import time_to_epoch_ms, utc_hour
+from tidewater.functions.columns import time_to_epoch_ms, utc_date, utc_hour
 from tidewater.operators import ordered, panes, routing, windows
 from tidewater.operators.decode import AUDIT_COLUMNS, split_decoded, with_audit
+from tidewater.operators.skew import join_busy_keys
 from tidewater.plans.activity import DECODED_ACTIVITY_SQL, activity_events
+from tidewater.session import run_folder
+from tidewater.sinks.archive import pack_lines
 from tidewater.sinks.text import hour_folder
 from tidewater.sources.tables import read_table
 
@@ -275,6 +278,50 @@ FROM d WHERE previous_time IS NOT NULL AND epoch_ms(event_time) - epoch_ms(previ
 """
 
 
+def delete_alert_trail(spark: SparkSession, data_dir: str, look_back_s: int = 300) -> DataFrame:
+    """For each delete alert, everything its user did in the ``look_back_s`` before, the
+    alert included, from the audit trail and the user activity.
+
+    Alerts and events meet per user and stretch of time, so a busy user's trail is put
+    together by many tasks.
+    """
+    alerts = audit_delete_alerts(spark, data_dir).select(
+        F.col("file_name").alias("alert_file"), F.col("line_no").alias("alert_line"), "user", F.col("event_time").alias("alert_time"))
+    stretch = F.floor(F.unix_seconds("alert_time") / look_back_s)
+    alerts = alerts.withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+    done = [file_events(spark, data_dir).select("user", F.lit("audit").alias("source"), "event_time", F.col("operation").alias("done")),
+            activity_events(spark, data_dir).select("user", F.lit("activity").alias("source"), "event_time", F.col("action").alias("done"))]
+    events = done[0].unionByName(done[1]).withColumn("stretch", F.floor(F.unix_seconds("event_time") / look_back_s))
+    before = time_to_epoch_ms("alert_time") - time_to_epoch_ms("event_time")
+    return (join_busy_keys(alerts, events, ["user", "stretch"]).where(before.between(0, look_back_s * 1000))
+            .select("alert_file", "alert_line", "user", "alert_time", "source", "event_time", "done"))
+
+
+DELETE_ALERT_TRAIL_SQL = f"""
+WITH a AS ({AUDIT_DELETE_ALERTS_SQL}),
+e AS (SELECT "user", 'audit' AS source, event_time, operation AS done FROM ({DECODED_FILE_EVENTS_SQL})
+      UNION ALL SELECT "user", 'activity', event_time, action FROM ({DECODED_ACTIVITY_SQL}))
+SELECT a.file_name AS alert_file, a.line_no AS alert_line, a."user", a.event_time AS alert_time, e.source, e.event_time, e.done
+FROM a JOIN e ON a."user" = e."user" AND epoch_ms(a.event_time) - epoch_ms(e.event_time) BETWEEN 0 AND 300000
+"""
+
+
+def audit_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the many small audit files into one archive per day of arrival; returns the
+    index, which finds every original line again.  Bad and empty lines are packed too."""
+    lines = file_lines(spark, data_dir).withColumn("archive", utc_date("modified_at"))
+    index = pack_lines(lines, "archive", ["modified_at", *FILE_KEY], "line", run_folder(spark, "audit-archive"))
+    return index.select("archive", "archive_line", "byte_offset", *FILE_KEY)
+
+
+AUDIT_FILE_ARCHIVE_SQL = f"""
+SELECT CAST(modified_at AS DATE) AS archive, row_number() OVER w AS archive_line,
+       CAST(coalesce(sum(octet_length(encode(line)) + 1) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT)
+         AS byte_offset, file_name, line_no
+FROM {_FILE_LINES} WINDOW w AS (PARTITION BY CAST(modified_at AS DATE) ORDER BY modified_at, file_name, line_no)
+"""
+
+
 def audit_login_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every topic event, whether its user was logged in then, and since when.
 

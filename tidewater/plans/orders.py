@@ -316,3 +316,31 @@ SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY customers
        other_product, customers
 FROM p QUALIFY row_number() OVER (PARTITION BY product ORDER BY customers DESC, other_product) <= 10
 """
+
+
+def customer_reorder_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer is likely to order a product again: the last purchase date plus
+    the median gap between the purchase dates so far.
+
+    A pair's dates are a set of calendar days, so they stay few however many orders it has.
+    """
+    orders = read_table(spark, data_dir, "purchase_orders").select("customer", "product", parse_order_date("order_date").alias("day"))
+    days = (orders.where(F.col("day").isNotNull()).groupBy("customer", "product")
+            .agg(F.array_sort(F.collect_set("day")).alias("days")).where("size(days) > 1"))
+    n = F.size("days") - 1
+    gaps = F.array_sort(F.zip_with(F.slice("days", 2, n), F.slice("days", 1, n), F.date_diff))
+    middle = (F.get("gaps", F.floor((F.size("gaps") - 1) / 2).cast("int")) + F.get("gaps", F.floor(F.size("gaps") / 2).cast("int"))) / 2
+    return (days.withColumn("gaps", gaps)
+            .select("customer", "product", F.size("days").cast("bigint").alias("purchases"), F.array_max("days").alias("last_date"),
+                    middle.alias("typical_gap"))
+            .withColumn("next_date", F.date_add("last_date", F.floor(F.col("typical_gap") + 0.5).cast("int"))))
+
+
+CUSTOMER_REORDER_DATES_SQL = """
+WITH d AS (SELECT DISTINCT customer, product, CAST(try_strptime(order_date, '%Y/%m/%d') AS DATE) AS day FROM purchase_orders
+           WHERE regexp_full_match(order_date, '[0-9]{4}/[0-9]{2}/[0-9]{1,2}')),
+g AS (SELECT *, day - lag(day) OVER (PARTITION BY customer, product ORDER BY day) AS gap FROM d WHERE day IS NOT NULL),
+m AS (SELECT customer, product, count(*) AS purchases, max(day) AS last_date, CAST(median(gap) AS DOUBLE) AS typical_gap
+      FROM g GROUP BY customer, product HAVING count(*) > 1)
+SELECT *, last_date + CAST(floor(typical_gap + 0.5) AS INTEGER) AS next_date FROM m
+"""

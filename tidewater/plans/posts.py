@@ -123,12 +123,18 @@ def keyword_post_delivery(spark: SparkSession, data_dir: str, terms: list[str] |
             .select(F.col("id").alias("id_str"), *columns))
 
 
+def consumer_fields(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, text, author name and position of each good or null record, raw records that do not decode)."""
+    d = with_post(records, "value")
+    good = F.col("decode_error").isNull() | (F.col("decode_error") == "null_value")
+    fields = d.where(good).select(F.col("key").cast("string").alias("key"), F.col("post.text").alias("text"),
+                                  F.col("post.user.name").alias("user_name"), "partition", "offset")
+    return fields, d.where(~good).select("partition", "offset", "value", F.col("decode_error").alias("reason"))
+
+
 def tweet_consumer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, text, author name and position of each good or null record."""
-    d = decoded_records(spark, data_dir)
-    keep = d.where(F.col("decode_error").isNull() | (F.col("decode_error") == "null_value"))
-    return keep.select(F.col("key").cast("string").alias("key"), F.col("post.text").alias("text"),
-                       F.col("post.user.name").alias("user_name"), "partition", "offset")
+    return consumer_fields(read_table(spark, data_dir, "tweet_log"))[0]
 
 
 # ------------------------------------------------------------------ raw-payload jobs

@@ -7,18 +7,25 @@ these reports work on any of them; they never decode more than they must.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import time_to_epoch_ms, utc_hour
-from tidewater.operators import windows
+from tidewater.functions.columns import time_to_epoch_ms, utc_clock, utc_hour
+from tidewater.operators import ordered, panes, windows
 from tidewater.operators.decode import parse_object, post_event_time, with_activity, with_audit, with_parsed
 from tidewater.plans.activity import DECODED_ACTIVITY_SQL
-from tidewater.plans.audit import DECODED_TOPIC_EVENTS_SQL, file_lines
+from tidewater.plans.audit import DECODED_TOPIC_EVENTS_SQL, file_lines, topic_events
+from tidewater.plans.posts import good_posts
+from tidewater.session import stored
+from tidewater.sinks.text import print_in_tasks
 from tidewater.sources.tables import read_table
+from tidewater.sources.topics import replay_from
 
+#: From when on the logs are replayed unless a caller names another moment.
+INCIDENT = datetime(2019, 11, 10, 14, 5, tzinfo=timezone.utc)
 LOG_TABLES = ["audit_log", "activity_log", "tweet_log"]
 
 
@@ -172,3 +179,44 @@ TOPIC_PARTITION_REPLAY_SQL = """
 SELECT decode(key) AS key, decode(value) AS value, "partition", "offset" FROM audit_log
 WHERE "partition" = 0 AND "offset" >= 15 AND "offset" < 20
 """
+
+
+def topic_replay_from_time(spark: SparkSession, data_dir: str, moment: datetime = INCIDENT) -> DataFrame:
+    """All records of every log from a moment on, by partition, as after an incident."""
+    columns = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    logs = [replay_from(read_table(spark, data_dir, t).select(*columns), moment) for t in LOG_TABLES]
+    return reduce(DataFrame.unionByName, logs).select(*columns)
+
+
+TOPIC_REPLAY_FROM_TIME_SQL = f"""
+WITH t AS ({_union_sql('topic, "partition", "offset", "timestamp", key, value')}),
+f AS (SELECT topic, "partition", min("offset") AS first FROM t WHERE "timestamp" >= TIMESTAMP '2019-11-10 14:05:00' GROUP BY 1, 2)
+SELECT t.* FROM t JOIN f ON t.topic = f.topic AND t."partition" = f."partition" AND t."offset" >= f.first
+"""
+
+
+def arrival_summaries(events: DataFrame, size_s: int = 10, slide_s: int = 5, gap_ms: int = 5000) -> DataFrame:
+    """Sliding windows and sessions by arrival clock of ``source, user, arrival, event_time``
+    rows, with the times of day between which their events happened."""
+    clock = [utc_clock("low").alias("start_time"), utc_clock("high").alias("end_time"), F.col("n").alias("events")]
+    sliding = panes.sliding_summary(events, "arrival", size_s, slide_s, "n", "low", "high", ["source"], "event_time")
+    sessions = (ordered.sessionize(events.where(F.col("user").isNotNull()), ["source", "user"], "arrival", gap_ms)
+                .groupBy("source", "user", "session_start")
+                .agg(F.min("event_time").alias("low"), F.max("event_time").alias("high"), F.count(F.lit(1)).alias("n")))
+    return (sliding.select("source", F.lit("Sliding Summary").alias("report"), F.lit(None).cast("string").alias("user"),
+                           F.col("window_start").alias("opened"), *clock)
+            .unionByName(sessions.select("source", F.lit("Session Summary").alias("report"), "user",
+                                         F.col("session_start").alias("opened"), *clock)))
+
+
+def arrival_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window report of the audit and post streams by arrival clock; each task also
+    prints its lines."""
+    columns = ["user", "arrival", "event_time"]
+    audit = topic_events(spark, data_dir).select(F.lit("audit_log").alias("source"), *columns)
+    posts = good_posts(spark, data_dir).select(
+        F.lit("tweet_log").alias("source"), F.col("post.user.name").alias("user"), F.col("timestamp").alias("arrival"),
+        post_event_time("post.timestamp_ms").alias("event_time")).where(F.col("event_time").isNotNull())
+    report = stored(arrival_summaries(stored(audit.unionByName(posts), "arrivals")), "arrival-report")
+    print_in_tasks(report, "%s %s %s: %s to %s, %s events", "source", "report", "user", "start_time", "end_time", "events")
+    return report

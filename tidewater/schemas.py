@@ -17,29 +17,6 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-# ---------------------------------------------------------------- flat records
-
-ORDER_CSV = _struct(
-    ("id", I), ("customer", S), ("product", S), ("order_date", S),
-    ("quantity", I), ("rate", T.DoubleType()), ("tags", S),
-)
-VENDOR_CSV = _struct(("product", S), ("vendor", S))
-DISCOUNT = _struct(("product", S), ("discount", T.DoubleType()))
-SCORE_CSV = _struct(("student", S), ("subject", S), ("class_score", T.DoubleType()), ("test_score", T.DoubleType()))
-
-# Fields of one audit-trail line and one user-activity line, in file order.
-AUDIT_FIELDS = ("id", "user", "entity", "operation", "timestamp", "duration", "count")
-ACTIVITY_FIELDS = ("id", "user", "action", "timestamp")
-
-# Archived message-log record, named as Spark's Kafka source names them.
-ENVELOPE = _struct(
-    ("key", T.BinaryType()), ("value", T.BinaryType()), ("topic", S),
-    ("partition", I), ("offset", L), ("timestamp", T.TimestampType()),
-)
-
-# One line of an audit file dropped into a watched folder.
-AUDIT_FILE_LINE = _struct(("file_name", S), ("line_no", I), ("line", S), ("modified_at", T.TimestampType()))
-
 # ------------------------------------------------------------------ post model
 
 USER = _struct(

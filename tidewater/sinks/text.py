@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +28,16 @@ def print_lines(df: DataFrame, fmt: str, *cols: str) -> None:
         print(row.line)
 
 
+def print_in_tasks(df: DataFrame, fmt: str, *cols: str) -> None:
+    """Print every report line from the task that holds it, to its executor's output:
+    for reports that are too long for one console."""
+    def show(rows: Iterator[Row]) -> None:
+        for row in rows:
+            print(row.line)
+
+    report_lines(df, fmt, *cols).foreachPartition(show)
+
+
 def hour_folder(ts: str) -> Column:
     """``YYYY-MM-DD--HH`` of the UTC hour holding an instant, computed from
     epoch seconds so the session time zone does not matter."""

@@ -9,11 +9,13 @@ classpath; the archived form needs nothing and is what the batch reports use.
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import read_table, table_stream
+from tidewater.functions.columns import floor_time
+from tidewater.sources.tables import table_stream
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
@@ -48,8 +50,37 @@ def topic_replay(spark: SparkSession, servers: str, topic: str, partition: int,
             .option("startingOffsets", begin).option("endingOffsets", end).load())
 
 
-def archived_topic(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, table)
+def time_index(records: DataFrame, seconds: int = 60) -> DataFrame:
+    """``topic, partition, minute, first_offset``: the least offset that was appended in each
+    minute (or other step) of a log.  Written once per archived log, it spares
+    ``replay_from`` the search through the log."""
+    return (records.groupBy("topic", "partition", floor_time("timestamp", seconds).alias("minute"))
+            .agg(F.min("offset").alias("first_offset")))
+
+
+def replay_from(records: DataFrame, moment: datetime, index: DataFrame | None = None, seconds: int = 60) -> DataFrame:
+    """Every record from a moment on: in each partition the record with the least offset
+    among those appended at or after ``moment``, and all with greater offsets, also those
+    with an earlier time.
+
+    With a ``time_index`` only the records of the moment's own minute are searched for the first
+    offset; without one the append times of the whole log are.  The least first offset of all
+    partitions goes into the scan, so that older files and row groups are skipped.
+    """
+    at = F.lit(moment).cast("timestamp")
+    appended = records.where(F.col("timestamp") >= at)
+    if index is not None:
+        next_minute = floor_time(at, seconds) + F.make_dt_interval(secs=F.lit(seconds))
+        near = appended.where(F.col("timestamp") < next_minute).select("topic", "partition", F.col("offset").alias("first_offset"))
+        appended = near.unionByName(index.where(F.col("minute") >= next_minute).drop("minute"))
+    else:
+        appended = appended.select("topic", "partition", F.col("offset").alias("first_offset"))
+    starts = appended.groupBy("topic", "partition").agg(F.min("first_offset").alias("_first")).collect()  # one row a partition
+    spark = records.sparkSession
+    begins = spark.createDataFrame(starts, "topic string, partition int, _first long")
+    least = min((r["_first"] for r in starts), default=0)
+    return (records.where(F.col("offset") >= least).join(F.broadcast(begins), ["topic", "partition"])
+            .where(F.col("offset") >= F.col("_first")).drop("_first"))
 
 
 def archived_topic_stream(spark: SparkSession, data_dir: str, table: str,
@@ -57,8 +88,3 @@ def archived_topic_stream(spark: SparkSession, data_dir: str, table: str,
     """An archived topic replayed as a stream (every record once, resumable
     through the query checkpoint)."""
     return table_stream(spark, data_dir, table, max_files_per_trigger)
-
-
-def as_text(records: DataFrame) -> DataFrame:
-    """Key and value of records as UTF-8 text; null stays null."""
-    return records.withColumn("key", F.col("key").cast("string")).withColumn("value", F.col("value").cast("string"))

@@ -30,6 +30,7 @@ from tidewater.functions.columns import epoch_ms_to_time, time_to_epoch_ms
 from tidewater.operators import windows
 from tidewater.operators.routing import is_customer, is_late, labelled_branches, merge_tagged, split_by
 from tidewater.plans import posts
+from tidewater.session import setting
 from tidewater.sinks.batches import read_batch, read_part, write_parts
 from tidewater.sinks.index import batch_winners
 from tidewater.sinks.text import stream_hourly_text
@@ -102,16 +103,18 @@ def start_rate_monitor(stream: DataFrame, label: str, time_col: str, out_dir: st
 
 
 def start_sliding_summary(events: DataFrame, out_dir: str, checkpoint: str, size_s: int = 10, slide_s: int = 5,
-                          delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
-    """Count and time range of every sliding window, written as it closes."""
-    summary = windows.streaming_sliding_summary(events.withWatermark("event_time", delay), "event_time", size_s, slide_s)
+                          delay: str = "1 minute", trigger: dict | None = None, time_col: str = "event_time") -> StreamingQuery:
+    """Count and time range of every sliding window, written as it closes.  With
+    ``time_col="arrival"`` windows go by arrival clock."""
+    summary = windows.streaming_sliding_summary(events.withWatermark(time_col, delay), time_col, size_s, slide_s)
     return _to_parquet(summary, out_dir, checkpoint, trigger)
 
 
 def start_session_summary(events: DataFrame, key: str, out_dir: str, checkpoint: str, gap_ms: int = 5000,
-                          delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
-    """Every session of a key, written once the watermark shows that it is over."""
-    summary = windows.streaming_session_summary(events.withWatermark("event_time", delay), key, "event_time", gap_ms)
+                          delay: str = "1 minute", trigger: dict | None = None, time_col: str = "event_time") -> StreamingQuery:
+    """Every session of a key, by event time or by ``arrival``, written once the
+    watermark shows that it is over."""
+    summary = windows.streaming_session_summary(events.withWatermark(time_col, delay), key, time_col, gap_ms)
     return _to_parquet(summary, out_dir, checkpoint, trigger)
 
 
@@ -175,17 +178,28 @@ def start_post_delivery(raw: DataFrame, out_dir: str, checkpoint: str, terms: li
     return _start_parts(raw, parts, out_dir, checkpoint, trigger)
 
 
+def start_post_consumer(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Read posts as a named consumer: the fields of ``posts.consumer_fields`` to ``posts``, and
+    records that do not decode to ``quarantine`` with their raw value and the reason."""
+    def parts(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        fields, bad = posts.consumer_fields(batch)
+        return {"posts": fields, "quarantine": bad}
+
+    return _start_parts(records, parts, out_dir, checkpoint, trigger)
+
+
+def start_follower_filter(records: DataFrame, out_dir: str, checkpoint: str, threshold: int = posts.FOLLOWER_THRESHOLD,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Forward records of authors with more than ``threshold`` followers, key and value byte for byte."""
+    return _to_parquet(posts.popular_posts(records, threshold).select("key", "value"), out_dir, checkpoint, trigger)
+
+
 def _start_keyed(events: DataFrame, rule: state.KeyedRule, columns: dict[str, Column], delay: str, out_dir: str,
                  checkpoint: str, trigger: dict | None) -> StreamingQuery:
     """Run a keyed rule per user.  Its state needs the RocksDB store, which a query takes over at its start."""
     found = state.in_event_order(events, "user", rule, delay).withColumns(columns)
-    conf = events.sparkSession.conf
-    before = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with setting(events.sparkSession, STATE_STORE, ROCKSDB):
         return _to_parquet(found.drop("event_ms", "previous_ms", "started_ms", "ended_ms"), out_dir, checkpoint, trigger)
-    finally:
-        conf.set(STATE_STORE, before)
 
 
 def _to_parquet(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
