@@ -52,3 +52,10 @@ def test_texts_without_an_id_keep_their_own_spans(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_greatest_and_missing_ids_stay_themselves(spark):
+    greatest = 2**63 - 1
+    rows = [(greatest, "a" * 60), (None, "b" * 60), (1, "a" * 60)]
+    got = {r.doc_id: r.n_removed for r in remove_repeats(documents(spark, rows)).collect()}
+    assert got == {greatest: 60, None: 0, 1: 0}

@@ -17,7 +17,8 @@ def test_odd_urls_and_rules(spark):
     urls = ["http://example.net", "http://example.net/", "https://EN.Example.NET/en/a?x=/de/", "http://notexample.com/de/",
             "http://a.example.com/de/x", "http://example.com/privateer", "http://example.com/other/private", None, "", "no scheme",
             "http://a+b.example", "http://aab.example/", "ftp://x.org/fr/#://net/", "http://net/", "http://net:80/", "://",
-            "http://example.com/de/\nnet/", "http://x.org/fr/" + "a/" * 20_000]
+            "http://example.com/de/\nnet/", "http://x.org/fr/" + "a/" * 20_000,
+            "http://long.example.com/de/" + "/".join(f"t{i}" for i in range(20_000))]
     pages = spark.createDataFrame([(i // 2 if i < 4 else i, u, "") for i, u in enumerate(urls)], "page_id long, url string, rule string")
     got = judge_urls(pages, rule_table(spark, rules)).select("host", "path", "rule", "verdict").collect()
     assert sorted(map(tuple, got), key=str) == sorted((expected(u, rules) for u in urls), key=str)

@@ -1,8 +1,9 @@
 import gzip
 import hashlib
 import os
+import time
 
-from tidewater.llm.warc import derive_records, parse_headers, plain_text, write_records
+from tidewater.llm.warc import derive, derive_records, parse_headers, plain_text, write_records
 
 
 def response(record_id, body, kind="text/html; charset=utf-8", extra=b""):
@@ -25,6 +26,7 @@ def test_records_link_and_keep_headers(spark, scratch_dir):
     assert about.concurrent_to == text.record_id and text.concurrent_to == about.record_id
     _, headers, block = parse_headers(text.record.encode())
     assert block.decode() == "T\ncaf\u00e9 & x" and int(headers["content-length"]) == len(block)
+    assert "warc-concurrent-to" not in headers and "WARC-Concurrent-To: " + text.record_id in about.record
     assert headers["warc-refers-to"] == "<urn:uuid:1>" and headers["warc-target-uri"] == "http://a/urn:uuid:1"
     fields = dict(line.split(": ", 1) for line in parse_headers(about.record.encode())[2].decode().split("\r\n") if line)
     assert fields["source-warc-payload-digest"] == "sha1:ABC" and fields["http-x-note"] == "a b"
@@ -48,3 +50,14 @@ def test_plain_text():
 
 def test_empty_table(spark):
     assert derive_records(spark.createDataFrame([], "page_id long, record binary")).count() == 0
+
+
+def test_odd_charsets_and_unclosed_tags_end_no_job():
+    """Pages made up for the test."""
+    for charset in ("undefined", "idna", "unicode_escape", "base64", "punycode", "utf-7", "no such", "utf-16"):
+        _, text = derive(response("urn:uuid:1", b"caf\\ud800 +2AA- x", f"text/plain; charset={charset}"))
+        assert text[-1] is None and text[6].encode()
+    began = time.process_time()
+    assert plain_text("<p>a" + "<a" * 500_000).startswith("a<a<a")
+    assert plain_text("<p" * 300_000 + ">b") == "b"
+    assert time.process_time() - began < 3

@@ -3,12 +3,18 @@
 Rare word n-grams of the test items are the seeds.  Wherever a document holds a
 seed, the passage around it meets the seed's item in a Smith-Waterman alignment
 of words, whose score says how much of the item the passage repeats.
+
+How much is too much depends on the item's length (``words_needed``): unrelated
+texts align over some six words whatever their length, so a long item shows in a smaller
+part of it than a short one.  A copy that keeps no SEED_WORDS words in a row is not found.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -16,13 +22,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import slices, words
+from tidewater.llm.common import slices
+
+#: Thai to Khmer, kana and Chinese characters are written without spaces: each counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 
 SEED_WORDS = 3
 #: Of STRIDE n-grams in a row, those are seeds that occur in at most SPREAD times as many documents as the rarest.
 STRIDE, SPREAD = 8, 10
 BLOCK_CHARS = 4_000_000
 PAIRS_AT_ONCE, TEXTS_AT_ONCE, SLICE_BYTES = 256, 64, 1 << 18
+#: Longer items are aligned in pieces of so many words, which bounds an alignment's memory.
+PIECE_WORDS = 1000
+#: Fewer aligned words than this happen by chance; so many, or this share of an item, do not.
+CHANCE_WORDS, EXCERPT_WORDS, SHARE = 8, 50, 0.35
+
+
+def words(text: str | None) -> list[str]:
+    """Lower-cased words of the whole text; null has none."""
+    return WORD.findall(text.lower()) if text else []
+
+
+def words_needed(length: int, share: float = SHARE) -> int:
+    """Of an item of ``length`` words, how many must align: all of a very short one,
+    then ``share``, and of a long item no more than a long excerpt has."""
+    return min(length, max(CHANCE_WORDS, ceil(share * length)), EXCERPT_WORDS)
 
 
 @dataclass(frozen=True)
@@ -30,10 +55,13 @@ class TestItems:
     """Some test items as word numbers, and their n-grams with the place of each."""
 
     ids: list[int]
-    texts: list[np.ndarray]
+    lengths: list[int]
+    texts: list[np.ndarray]   # pieces of at most PIECE_WORDS words
+    of: list[int]             # the item of each piece
     vocabulary: dict[str, int]
+    short: dict[tuple[int, ...], list[int]]  # items too short for an n-gram, by their words
     keys: np.ndarray      # sorted n-gram hashes, one entry for each place
-    item: np.ndarray
+    item: np.ndarray      # the piece it belongs to
     place: np.ndarray
 
 
@@ -51,12 +79,17 @@ def _mix(numbers: np.ndarray) -> np.ndarray:
 
 def read_items(rows: list[tuple[int, str]]) -> TestItems:
     vocabulary: dict[str, int] = {}
-    texts = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words(t)], np.int64) for _, t in rows]
-    keys = [_mix(t) for t in texts]
+    wholes = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words(t)], np.int64) for _, t in rows]
+    pieces = [(t[start:start + PIECE_WORDS], i) for i, t in enumerate(wholes) for start in range(0, len(t), PIECE_WORDS)]
+    short: dict[tuple[int, ...], list[int]] = {}
+    for i, t in enumerate(wholes):
+        if 0 < len(t) < SEED_WORDS:
+            short.setdefault(tuple(t.tolist()), []).append(i)
+    keys = [_mix(t) for t, _ in pieces]
     flat = np.concatenate([*keys, np.empty(0, np.uint64)])
     order = np.argsort(flat, kind="stable")
-    return TestItems([i for i, _ in rows], texts, vocabulary, flat[order],
-                     np.repeat(np.arange(len(rows)), [len(k) for k in keys])[order],
+    return TestItems([i for i, _ in rows], [len(t) for t in wholes], [t for t, _ in pieces], [i for _, i in pieces], vocabulary, short,
+                     flat[order], np.repeat(np.arange(len(pieces)), [len(k) for k in keys])[order],
                      np.concatenate([*[np.arange(len(k)) for k in keys], np.empty(0, np.int64)])[order])
 
 
@@ -114,7 +147,7 @@ def rare_seeds(items: TestItems, frequency: np.ndarray) -> TestItems:
             if len(window):
                 keep[window] |= seen[window] <= SPREAD * seen[window].min()
     keep &= seen < np.iinfo(np.int64).max // SPREAD
-    return TestItems(items.ids, items.texts, items.vocabulary, items.keys[keep], items.item[keep], items.place[keep])
+    return replace(items, keys=items.keys[keep], item=items.item[keep], place=items.place[keep])
 
 
 def align(passages: list[np.ndarray], items: list[np.ndarray], mismatch: int = 1, gap: int = 1) -> np.ndarray:
@@ -139,8 +172,10 @@ def align(passages: list[np.ndarray], items: list[np.ndarray], mismatch: int = 1
 
 
 def _matches(texts: list[str | None], items: TestItems, share: float) -> list[list[tuple[int, float]]]:
-    """Per text, the items of which it repeats at least ``share``, with that share."""
-    found: list[dict[int, float]] = [{} for _ in texts]
+    """Per text, the items that it repeats, with the share of their words that align."""
+    found: list[dict[int, int]] = [{} for _ in texts]  # aligned words by piece
+    whole: list[set[int]] = [set() for _ in texts]
+    firsts = np.array(sorted({k[0] for k in items.short}), np.int64)
     waiting: dict[tuple[int, int, int], np.ndarray] = {}
 
     def settle() -> None:
@@ -148,13 +183,16 @@ def _matches(texts: list[str | None], items: TestItems, share: float) -> list[li
         for start in range(0, len(pairs), PAIRS_AT_ONCE):
             some = pairs[start:start + PAIRS_AT_ONCE]
             for (row, item, _), score in zip(some, align([waiting[p] for p in some], [items.texts[p[1]] for p in some])):
-                of_item = float(score) / len(items.texts[item])
-                if of_item >= share:
-                    found[row][item] = max(found[row].get(item, 0.0), of_item)
+                if score >= min(CHANCE_WORDS, len(items.texts[item])):
+                    found[row][item] = max(found[row].get(item, 0), int(score))
         waiting.clear()
 
     for first_row in range(0, len(texts), TEXTS_AT_ONCE):
         numbers, begins, starts, text = _known_runs(texts[first_row:first_row + TEXTS_AT_ONCE], items)
+        for at in np.flatnonzero(np.isin(numbers, firsts)):
+            for n in range(1, SEED_WORDS):
+                for i in items.short.get(tuple(numbers[at:at + n].tolist()), []):
+                    whole[first_row + int(np.searchsorted(begins, at, "right")) - 1].add(i)
         keys = _mix(numbers)[starts]
         first, last = np.searchsorted(items.keys, keys, "left"), np.searchsorted(items.keys, keys, "right")
         for hit in np.flatnonzero(last > first):
@@ -169,7 +207,14 @@ def _matches(texts: list[str | None], items: TestItems, share: float) -> list[li
         if len(waiting) >= 4 * PAIRS_AT_ONCE:
             settle()
     settle()
-    return [[(items.ids[i], s) for i, s in sorted(f.items())] for f in found]
+    matches = []
+    for pieces, verbatim in zip(found, whole):
+        aligned = {i: items.lengths[i] for i in verbatim}
+        for piece, score in pieces.items():
+            aligned[items.of[piece]] = aligned.get(items.of[piece], 0) + score
+        matches.append([(items.ids[i], n / items.lengths[i]) for i, n in sorted(aligned.items())
+                        if n >= words_needed(items.lengths[i], share)])
+    return matches
 
 
 def _finder(items: TestItems, share: float) -> Callable[[str], Column]:
@@ -181,16 +226,19 @@ def _finder(items: TestItems, share: float) -> Callable[[str], Column]:
     return find
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Column:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> Column:
     """An expression over ``text``: the test items that it repeats, as
     ``array<struct<item_id, score>>``.
 
     ``score`` is the alignment score over the item's words: 1 for a verbatim copy,
-    less for every edited word.  Items come to the tasks in blocks of about
+    less for every edited word or for an excerpt.  ``share`` of an item of ordinary length
+    must align, see ``words_needed``; very short items count only word for word, so a
+    benchmark of single words matches many texts.  Items come to the tasks in blocks of about
     BLOCK_CHARS characters, each with its own seeds, so a benchmark of any size is
-    searched whole.  Items of fewer than SEED_WORDS words, and null ones, match
-    nothing; of repeated items each is reported.  Null and empty texts match
-    nothing.
+    searched whole, and texts and items of any length are.  Null items and items without a word
+    match nothing; of repeated items each is reported.  Null and empty texts match nothing,
+    and repeated rows are judged each.  Without documents or items nothing is found.  Other
+    columns, whatever their names, play no part.
     """
     known = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     chars = known.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -205,12 +253,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
     return F.concat(*parts) if parts else empty
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """``doc_id, item_id, score`` for every document and test item that it repeats."""
     return (docs.select("doc_id", F.explode(benchmark_matches(docs, benchmark, share)).alias("match"))
             .select("doc_id", "match.item_id", "match.score"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """``docs`` without those that repeat a test item, columns unchanged."""
     return docs.filter(F.size(benchmark_matches(docs, benchmark, share)) == 0)

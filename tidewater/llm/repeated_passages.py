@@ -106,16 +106,17 @@ def passage_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc, own, text``, where ``own`` tells apart different texts under one id.
+    """``doc_id, doc, own, text``: ``doc`` orders the documents, and ``own`` tells apart
+    different texts under one ``doc``.
 
     It is the text's whole hash where several rows share an id, and 0 elsewhere,
     which takes next to no room in compressed shuffles.
     """
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc"),
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     repeated = stored(texts.groupBy("doc").agg(F.count("*").alias("n_rows")).filter("n_rows > 1"), "repeated-ids")
     return texts.join(repeated, "doc", "left").select(
-        "doc", F.when(F.col("n_rows") > 1, F.xxhash64("text")).otherwise(F.lit(0)).cast("long").alias("own"), "text")
+        "doc_id", "doc", F.when(F.col("n_rows") > 1, F.xxhash64("text")).otherwise(F.lit(0)).cast("long").alias("own"), "text")
 
 
 def _anchors(texts: DataFrame, with_runs: bool) -> DataFrame:
@@ -222,7 +223,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     An empty table gives an empty result.
     """
     texts = _identified(docs, id_col, text_col)
-    spans = stored(repeated_spans(texts).groupBy("doc", "own")
+    spans = stored(repeated_spans(texts.drop("doc_id")).groupBy("doc", "own")
                    .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")), "repeated-spans")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_kept)
@@ -244,5 +245,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pd.DataFrame(rows, columns=names)[names if with_kept else names[:-1]]
 
     joined = texts.join(spans, ["doc", "own"], "left")
-    return (joined.select(F.when(F.col("doc") != LAST_ID, F.col("doc")).alias("doc_id"),
-                          cut("text", F.col("spans.start"), F.col("spans.stop")).alias("c")).select("doc_id", "c.*"))
+    return (joined.select("doc_id", cut("text", F.col("spans.start"), F.col("spans.stop")).alias("c")).select("doc_id", "c.*"))

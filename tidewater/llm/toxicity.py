@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import slices, words
+from tidewater.session import stored
 
 STEMS = (4, 5, 6)
 KNOWN_WORDS = 1 << 19
@@ -142,9 +143,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     """The model from a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, which is a 0/1 flag or already an
-    ordered grade.  Without labels of both kinds, every text scores as clean.
+    ordered grade.  Without labels of both kinds, every text scores as clean.  The model has
+    at most ``max_features`` features, those with the most evidence.
     """
-    sample = labelled_sample(docs, labels, max_labelled)
+    sample = stored(labelled_sample(docs, labels, max_labelled), "labelled-sample")
     features = {f: i for i, f in enumerate(marker_features(sample, max_features))}
     if not features:
         return SeverityModel({}, np.zeros(0), np.array([50.0]))
@@ -186,7 +188,12 @@ def severity(model: SeverityModel, text: Column) -> Column:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, **fit) -> DataFrame:
-    """One row per document: ``doc_id, grade, expected_severity, toxic``."""
+    """One row per document: ``doc_id, grade, expected_severity, toxic``.
+
+    Texts are read whole; null and empty ones are clean, and repeated rows are judged each.  An
+    empty table gives an empty result, no labels make every text clean, and other columns,
+    whatever their names, play no part.
+    """
     model = fit_severity(docs, labels, **fit)
     return (docs.select("doc_id", severity(model, F.col("text")).alias("s"))
             .select("doc_id", "s.grade", F.col("s.expected").alias("expected_severity"), "s.toxic"))

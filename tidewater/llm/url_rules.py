@@ -73,18 +73,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     alphabetical order.  Without a fitting rule ``rule`` is null and the verdict
     is ``otherwise``.  Null, repeated and malformed URLs are judged like any
     other; an empty table gives an empty result.  The index is stored, so Spark
-    knows its size and broadcasts it only while it is small.
+    knows its size and broadcasts it only while it is small.  Only row numbers travel with
+    the tokens, so a URL of very many tokens costs no more than its length.
     """
-    parsed = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
-                          url_path(F.col(url_col)).alias("path"))
-    parsed = parsed.withColumn("address", F.concat("host", "path"))
+    address = F.concat("host", "path").alias("address")
+    parsed = stored(pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+                    .select("*", address, F.monotonically_increasing_id().alias("row_no")), "url-addresses")
     index = stored(rule_index(parsed, rules), "url-rules")
-    looked_up = (parsed.withColumn("row_no", F.monotonically_increasing_id())
-                 .withColumn("token", F.explode(_tokens(F.col("address"))))
-                 .join(index, "token", "left"))
-    fits = F.when(F.expr("address RLIKE pattern"), F.struct(F.length("rule").alias("length"), "rule", "verdict"))
-    return (looked_up.groupBy("row_no")
-            .agg(F.first("page_id").alias("page_id"), F.first("host").alias("host"), F.first("path").alias("path"),
-                 F.max(fits).alias("best"))
+    candidates = parsed.select("row_no", F.explode(_tokens(F.col("address"))).alias("token")).join(index, "token").drop("token")
+    best = F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best")
+    fitting = (candidates.join(parsed.select("row_no", "address"), "row_no").where("address RLIKE pattern")
+               .groupBy("row_no").agg(best))
+    return (parsed.join(fitting, "row_no", "left")
             .select("page_id", "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")))

@@ -31,8 +31,9 @@ DERIVED = ("source_key long, record_type string, record_id string, refers_to str
 
 def plain_text(page: str) -> str:
     """What a reader sees of an HTML page: one line per block, entities decoded."""
-    page = HIDDEN.sub(" ", page.replace("\r", ""))
-    page = TAGS.sub("", CELLS.sub(" ", BREAKS.sub("\n", SPACES.sub(" ", page.replace("\n", " ")))))
+    page = SPACES.sub(" ", HIDDEN.sub(" ", page.replace("\r", "")).replace("\n", " "))
+    end = page.rfind(">") + 1  # behind it no tag is closed; looking for ends there would take quadratic time
+    page = TAGS.sub("", CELLS.sub(" ", BREAKS.sub("\n", page[:end]))) + page[end:]
     return EMPTY_LINES.sub("\n", SPACES.sub(" ", html.unescape(page))).strip()
 
 
@@ -54,10 +55,22 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def decoded(payload: bytes, charset: str | None) -> str:
+    """The text in the named charset, or in UTF-8 if there is none of that name that
+    decodes it; what no UTF-8 text can hold is replaced."""
+    try:
+        text = payload.decode(charset or "utf-8", "replace")
+    except (LookupError, ValueError):
+        text = payload.decode("utf-8", "replace")
+    return text.encode("utf-8", "replace").decode()
+
+
 def _record(kind: str, record_id: str, other: str, source: dict[str, str], content_type: str, block: str) -> tuple:
     body = block.encode()
     lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_id}",
-             f"WARC-Refers-To: {source['warc-record-id']}", f"WARC-Concurrent-To: {other}"]
+             f"WARC-Refers-To: {source['warc-record-id']}"]
+    if kind != "conversion":  # which the standard gives no such field
+        lines.append(f"WARC-Concurrent-To: {other}")
     for name, as_name in (("warc-target-uri", "WARC-Target-URI"), ("warc-date", "WARC-Date"),
                           ("warc-warcinfo-id", "WARC-Warcinfo-ID")):
         if name in source:
@@ -86,10 +99,7 @@ def derive(record: bytes | None) -> list[tuple]:
     status, http, payload = parse_headers(block)
     kind = http.get("content-type", "")
     named = CHARSET.search(kind) or CHARSET.search(payload[:2048].decode("latin-1"))
-    try:
-        text = payload.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
-        text = payload.decode("utf-8", "replace")
+    text = decoded(payload, named and named[1])
     text = plain_text(text) if "html" in kind.lower() or not kind else text
     own = [f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source['warc-record-id'] + part)}>"
            for part in ("#metadata", "#conversion")]
@@ -105,12 +115,14 @@ def derive_records(responses: DataFrame, record_col: str = "record", key_col: st
     """Metadata and conversion records of every WARC response record.
 
     ``record_col`` holds one whole record as bytes.  Both derived records keep
-    the response's id as ``WARC-Refers-To``, its URI and date, and point to each
-    other; the metadata record lists every WARC and HTTP header of the source
+    the response's id as ``WARC-Refers-To``, its URI and date, and name each other in
+    ``concurrent_to``; the metadata record lists every WARC and HTTP header of the source
     with its digests and adds the digest of the payload.  Ids follow from the
     response's id, so a repeated run or row gives the same records.  A record
     that is null, no response, broken or cut short gives one row with a
-    ``problem`` and no record.  An empty table gives an empty result.
+    ``problem`` and no record.  Pages are read whole, whatever their length, also with unclosed
+    tags; an unknown or unusable charset is read as UTF-8.  An empty table gives an empty
+    result, and other columns, whatever their names, play no part.
     """
     names = [f.split()[0] for f in DERIVED.split(", ")]
     kinds = [pa.int64()] + [pa.string()] * (len(names) - 1)
