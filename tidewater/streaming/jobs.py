@@ -106,7 +106,7 @@ def start_sliding_summary(events: DataFrame, out_dir: str, checkpoint: str, size
                           delay: str = "1 minute", trigger: dict | None = None, time_col: str = "event_time") -> StreamingQuery:
     """Count and time range of every sliding window, written as it closes.  With
     ``time_col="arrival"`` windows go by arrival clock."""
-    summary = windows.streaming_sliding_summary(events.withWatermark(time_col, delay), time_col, size_s, slide_s)
+    summary = windows.sliding_summary(events.withWatermark(time_col, delay), time_col, size_s, slide_s)
     return _to_parquet(summary, out_dir, checkpoint, trigger)
 
 
