@@ -6,7 +6,7 @@ from corpus import DOCS, documents, prose
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from tidewater.llm.piece_codec import (Pieces, cut_places, decode_documents, encode_documents, settle_states, trace_chunk,
+from tidewater.llm.piece_codec import (Pieces, chunk_places, decode_documents, encode_documents, settle_states, trace_chunk,
                                        transfer_matrix)
 from tidewater.llm.queries import read_piece_model
 
@@ -18,8 +18,7 @@ def model():
 
 def encode_in_chunks(text, model, chunk_chars):
     pieces, text = Pieces(model), SentencePieceProcessor(model_proto=model).normalize(text)
-    places = cut_places(text, pieces, chunk_chars)
-    chunks = [(a, b, (left, right)) for (a, left), (b, right) in zip(places, places[1:])]
+    chunks = chunk_places(text, chunk_chars)
     states = settle_states([transfer_matrix(text, *c, pieces) for c in chunks])
     return [i for c, s in zip(chunks, states) for i in trace_chunk(text, *c, s, pieces)]
 
@@ -46,6 +45,12 @@ def test_unigram_model_reaches_the_library_score(model):
         assert encode_in_chunks(text, model, 29) == codec.encode(text)
 
 
+@pytest.mark.parametrize("chunk_chars", [5, 64, 1_000])
+def test_cuts_inside_words_of_ordinary_prose(model, chunk_chars):
+    text = prose(3, 1_200) + "  naïve\tcafé — 漢字かな " + prose(4, 300)
+    assert encode_in_chunks(text, model, chunk_chars) == SentencePieceProcessor(model_proto=model).encode(text)
+
+
 def test_documents_of_all_lengths(spark, model):
     codec = SentencePieceProcessor(model_proto=model)
     texts = ["", None, " ", "  two  spaces ", "<s> [INST] \n\t", prose(1, 50), prose(2, 3_000), "nospace" * 900, "漢字" * 1_500, prose(2, 3_000)]

@@ -1,17 +1,18 @@
 """Texts as SentencePiece ids and back, with very long texts encoded in parallel.
 
-A text of up to CHUNK_CHARS characters is one chunk and goes through the
-library at once.  A longer one is cut into chunks that different tasks encode.
-Where a chunk begins at a word, nothing before it matters.  In a stretch without
-word starts (a script without spaces, encoded data) the cut may fall inside a
-piece, so the state at a cut is the piece that reaches it:
+A text of up to CHUNK_CHARS characters goes through the library at once.  A longer
+one is cut into chunks of that length that different tasks encode.  A cut may fall
+inside a piece, so the state at a cut is the piece that reaches it:
 
 1. every chunk gives a matrix of the best score from each state at its left cut
    to each at its right cut;
-2. these max-plus matrices, a few numbers each, are multiplied along the text,
-   which settles the state at every cut;
+2. these max-plus matrices, a few numbers each, are combined pairwise up to one for
+   the whole text; going back down settles the state at every cut;
 3. every chunk is traced back on its own between its two states.
 
+No piece reaches over a word start, so a chunk's matrix is the product of its
+words' matrices, and each different word is scanned once.
+
 Scores follow the model.  In a unigram model a piece adds its score.  In a BPE
 model a step costs nothing where the two neighbouring pieces are what merging
 makes of their joined text, and is impossible elsewhere; exactly one path is then
@@ -20,8 +21,10 @@ possible, and it is what merging the whole text gives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,10 +40,17 @@ from tidewater.session import stored
 
 CHUNK_CHARS = 1 << 16
 SPACE = "▁"
+WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 UNIGRAM = 1
 IMPOSSIBLE = -np.inf
 
 
+def _remembered(scan: Callable[[str], object], longest: int = 64) -> Callable[[str], object]:
+    """The scan of a word, remembered unless the word is long."""
+    known = lru_cache(1 << 17)(scan)
+    return lambda word: (known if len(word) <= longest else scan)(word)
+
+
 class Pieces:
     """A model's pieces and how they may follow each other in normalized text."""
 
@@ -59,6 +69,8 @@ class Pieces:
         self.words_apart = not any(SPACE in p.lstrip(SPACE) for p in self.scores)
         self.encode = lru_cache(1 << 18)(lambda text: tuple(self.raw.encode(text)))
         self.stands = lru_cache(1 << 18)(self._stands)
+        self.word_matrix = _remembered(lambda word: _part_matrix(word, 0, len(word), self))
+        self.word_ids = _remembered(lambda word: _trace_part(word, 0, len(word), (0, 0), self))
 
     def _stands(self, piece: str) -> bool:
         """Whether encoding the piece's own text gives just this piece."""
@@ -75,95 +87,113 @@ class Pieces:
     def ends(self, text: str, start: int) -> list[int]:
         return [e for e in range(start + 1, min(start + self.longest, len(text)) + 1) if self.stands(text[start:e])]
 
-    def across(self, text: str, cut: int) -> list[tuple[int, int]]:
-        """The states at a cut: pieces that start before it and reach it."""
-        return [(s, e) for s in range(max(0, cut - self.longest), cut) for e in self.ends(text, s) if e >= cut]
-
-
-def cut_places(text: str, pieces: Pieces, chunk_chars: int) -> list[tuple[int, bool]]:
-    """Where to cut normalized text, and whether the cut is at a word start."""
-    places, last = [(0, True)], 0
-    while last + chunk_chars < len(text):
-        target = last + chunk_chars
-        at = target
-        while pieces.words_apart and at > last + chunk_chars // 2 and not (text[at] == SPACE and text[at - 1] != SPACE):
-            at -= 1
-        whole = pieces.words_apart and at > last + chunk_chars // 2
-        last = at if whole else target
-        places.append((last, whole))
-    return [*places, (len(text), True)]
-
-
-def _states(text: str, cut: int, at_word: bool, pieces: Pieces) -> list[tuple[int, int]]:
-    return [(cut, cut)] if at_word else pieces.across(text, cut)
+    def is_apart(self, text: str, at: int) -> bool:
+        """Whether no piece reaches over this place: an end of the text or a word start."""
+        return at in (0, len(text)) or (self.words_apart and text[at] == SPACE and text[at - 1] != SPACE)
 
+    def states(self, text: str, cut: int) -> list[tuple[int, int]]:
+        """The states at a cut: pieces that start before it and reach it, or one empty piece."""
+        if self.is_apart(text, cut):
+            return [(cut, cut)]
+        return [(s, e) for s in range(max(0, cut - self.longest), cut) for e in self.ends(text, s) if e >= cut]
 
-def _advance(text: str, start: int, stop: int, entries: list[tuple[int, int]], pieces: Pieces, keep: bool) -> dict:
-    """Best scores from each entry to every piece that starts in the chunk.
 
-    Without ``keep``, pieces too far back to matter are forgotten.
-    """
-    best = {node: np.where(np.arange(len(entries)) == k, 0.0, IMPOSSIBLE) for k, node in enumerate(entries)}
-    ending: dict[int, list[tuple[int, int]]] = {}
-    for node in entries:
-        ending.setdefault(node[1], []).append(node)
+def _advance(text: str, entry: tuple[int, int], start: int, stop: int, pieces: Pieces) -> tuple[dict, dict]:
+    """Best scores from an entry to every piece that can start between two places, and the pieces by where they end."""
+    best, ending = {entry: 0.0}, {entry[1]: [entry]}
     for at in range(start, stop):
-        before = ending.pop(at, [])
+        before = [(best[b], text[b[0]:b[1]]) for b in ending.get(at, [])]
         if not before:
             continue
         for end in pieces.ends(text, at):
             piece = text[at:end]
-            reached = np.max([best[b] + pieces.step(text[b[0]:b[1]], piece) for b in before], axis=0)
-            if reached.max() > IMPOSSIBLE:
+            reached = max(score + pieces.step(last, piece) for score, last in before)
+            if reached > IMPOSSIBLE:
                 best[at, end] = reached
                 ending.setdefault(end, []).append((at, end))
-        if not keep:
-            for b in before:
-                del best[b]
-    return best
+    return best, ending
+
+
+def _parts(text: str, start: int, stop: int, pieces: Pieces) -> list[tuple[int, int]]:
+    """A chunk cut again at its word starts."""
+    inside = [m.start() for m in WORD_START.finditer(text, start + 1, stop)] if pieces.words_apart else []
+    return list(pairwise([start, *inside, stop]))
 
 
-def transfer_matrix(text: str, start: int, stop: int, at_words: tuple[bool, bool], pieces: Pieces) -> np.ndarray:
+def _part_matrix(text: str, start: int, stop: int, pieces: Pieces) -> np.ndarray:
+    rows = []
+    for entry in pieces.states(text, start):
+        best, ending = _advance(text, entry, start, stop, pieces)
+        if pieces.is_apart(text, stop):
+            rows.append([max((best[node] for node in ending.get(stop, [])), default=IMPOSSIBLE)])
+        else:
+            rows.append([best.get(node, IMPOSSIBLE) for node in pieces.states(text, stop)])
+    return np.array(rows)
+
+
+def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The max-plus product: best scores across two neighbouring stretches."""
+    return (left[:, :, None] + right[None]).max(axis=1)
+
+
+def transfer_matrix(text: str, start: int, stop: int, pieces: Pieces) -> np.ndarray:
     """Best score from each state at the left cut to each at the right cut."""
-    entries = _states(text, start, at_words[0], pieces)
-    best = _advance(text, start, stop, entries, pieces, keep=False)
-    none = np.full(len(entries), IMPOSSIBLE)
-    if at_words[1]:
-        return np.max([none, *(v for (_, e), v in best.items() if e == stop)], axis=0)[:, None]
-    return np.stack([best.get(node, none) for node in pieces.across(text, stop)], axis=1)
+    return reduce(combined, (
+        pieces.word_matrix(text[a:b]) if pieces.is_apart(text, a) and pieces.is_apart(text, b) else _part_matrix(text, a, b, pieces)
+        for a, b in _parts(text, start, stop, pieces)))
 
 
 def settle_states(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
-    """The best path's state at the left and right cut of each chunk in a row."""
-    so_far, came_from = np.zeros(len(matrices[0])), []
-    for m in matrices:
-        total = so_far[:, None] + m
-        came_from.append(total.argmax(axis=0))
-        so_far = total.max(axis=0)
-    states = [int(so_far.argmax())]
-    for back in reversed(came_from):
-        states.append(int(back[states[-1]]))
-    states.reverse()
-    return list(zip(states, states[1:]))
-
-
-def trace_chunk(text: str, start: int, stop: int, at_words: tuple[bool, bool], ends: tuple[int, int],
-                pieces: Pieces) -> list[int]:
-    """Ids of the pieces that start in the chunk, on the best path between two states."""
-    entry = _states(text, start, at_words[0], pieces)[ends[0]]
-    best = _advance(text, start, stop, [entry], pieces, keep=True)
-    by_end: dict[int, list[tuple[int, int]]] = {}
-    for node in best:
-        by_end.setdefault(node[1], []).append(node)
-    node = max(by_end[stop], key=lambda n: best[n][0]) if at_words[1] else pieces.across(text, stop)[ends[1]]
+    """The best path's state at the left and right cut of each of a text's chunks.
+
+    Neighbours are combined until one matrix is left.  Its best entry gives the
+    outer states, and each pair, from the top down, the state between its halves.
+    """
+    levels = [matrices]
+    while len(levels[-1]) > 1:
+        below = levels[-1]
+        levels.append([reduce(combined, below[i:i + 2]) for i in range(0, len(below), 2)])
+    ends = [tuple(int(i) for i in np.unravel_index(levels[-1][0].argmax(), levels[-1][0].shape))]
+    for level in reversed(levels[:-1]):
+        outer, ends = ends, []
+        for i, (enter, leave) in enumerate(outer):
+            pair = level[2 * i:2 * i + 2]
+            between = [int((pair[0][enter] + pair[1][:, leave]).argmax())] if len(pair) == 2 else []
+            ends += pairwise([enter, *between, leave])
+    return ends
+
+
+def _trace_part(text: str, start: int, stop: int, ends: tuple[int, int], pieces: Pieces) -> list[int]:
+    entry = pieces.states(text, start)[ends[0]]
+    best, ending = _advance(text, entry, start, stop, pieces)
+    if pieces.is_apart(text, stop):
+        node = max(ending[stop], key=best.get)
+    else:
+        node = pieces.states(text, stop)[ends[1]]
     path = []
     while node != entry:
         path.append(text[node[0]:node[1]])
-        node = max(by_end[node[0]], key=lambda n: best[n][0] + pieces.step(text[n[0]:n[1]], path[-1]))
+        node = max(ending[node[0]], key=lambda n: best[n] + pieces.step(text[n[0]:n[1]], path[-1]))
     return [i for piece in reversed(path) for i in pieces.encode(piece)]
 
 
-CHUNK = "row_no long, chunk int, text string, start int, stop int, left_word boolean, right_word boolean"
+def trace_chunk(text: str, start: int, stop: int, ends: tuple[int, int], pieces: Pieces) -> list[int]:
+    """Ids of the pieces that start in the chunk, on the best path between two states."""
+    ids = []
+    for a, b in _parts(text, start, stop, pieces):
+        if pieces.is_apart(text, a) and pieces.is_apart(text, b):
+            ids += pieces.word_ids(text[a:b])
+        else:
+            ids += _trace_part(text, a, b, (ends[0] if a == start else 0, ends[1] if b == stop else 0), pieces)
+    return ids
+
+
+def chunk_places(text: str, chunk_chars: int) -> list[tuple[int, int]]:
+    """Where each chunk starts and stops; an empty text is one empty chunk."""
+    return list(pairwise([*range(0, max(1, len(text)), chunk_chars), len(text)]))
+
+
+CHUNK = "row_no long, chunk int, text string, start int, stop int"
 
 
 def _chunks(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
@@ -173,16 +203,14 @@ def _chunks(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
         pieces, whole = Pieces(model), SentencePieceProcessor(model_proto=model)
         for batch in slices(batches, 1):
             text = whole.normalize(batch.column("text")[0].as_py())
-            places = cut_places(text, pieces, chunk_chars)
-            for n, ((start, left), (stop, right)) in enumerate(zip(places, places[1:])):
+            for n, (start, stop) in enumerate(chunk_places(text, chunk_chars)):
                 first = max(0, start - 2 * pieces.longest)
                 yield pa.RecordBatch.from_pylist([{
                     "row_no": batch.column("row_no")[0].as_py(), "chunk": n,
-                    "text": text[first:stop + 2 * pieces.longest], "start": start - first, "stop": stop - first,
-                    "left_word": left, "right_word": right}], schema)
+                    "text": text[first:stop + 2 * pieces.longest], "start": start - first, "stop": stop - first}], schema)
 
     schema = pa.schema([("row_no", pa.int64()), ("chunk", pa.int32()), ("text", pa.string()), ("start", pa.int32()),
-                        ("stop", pa.int32()), ("left_word", pa.bool_()), ("right_word", pa.bool_())])
+                        ("stop", pa.int32())])
     return texts.mapInArrow(run, CHUNK)
 
 
@@ -195,7 +223,7 @@ def encode_long(texts: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS)
         for batch in batches:
             out = []
             for r in batch.to_pylist():
-                m = transfer_matrix(r["text"], r["start"], r["stop"], (r["left_word"], r["right_word"]), pieces)
+                m = transfer_matrix(r["text"], r["start"], r["stop"], pieces)
                 out.append({"row_no": r["row_no"], "chunk": r["chunk"], "n_left": len(m), "scores": m.ravel().tolist()})
             if out:
                 yield pa.RecordBatch.from_pylist(out, pa.schema([("row_no", pa.int64()), ("chunk", pa.int32()),
@@ -204,10 +232,8 @@ def encode_long(texts: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS)
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
         matrices = [np.asarray(s).reshape(n, -1) for n, s in zip(rows["n_left"], rows["scores"])]
-        chunk = rows["chunk"].to_numpy()
-        runs = [0, *(i for i in range(1, len(rows)) if chunk[i] != chunk[i - 1] + 1 or len(matrices[i]) == 1), len(rows)]
-        states = [s for a, b in zip(runs, runs[1:]) for s in settle_states(matrices[a:b])]
-        return pd.DataFrame({"row_no": rows["row_no"], "chunk": chunk, "enter": [s[0] for s in states],
+        states = settle_states(matrices)
+        return pd.DataFrame({"row_no": rows["row_no"], "chunk": rows["chunk"], "enter": [s[0] for s in states],
                              "leave": [s[1] for s in states]})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,19 +241,15 @@ def encode_long(texts: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS)
         for batch in batches:
             out = []
             for r in batch.to_pylist():
-                words = r["left_word"], r["right_word"]
-                ids = (pieces.raw.encode(r["text"][r["start"]:r["stop"]]) if all(words) else
-                       trace_chunk(r["text"], r["start"], r["stop"], words, (r["enter"], r["leave"]), pieces))
+                ids = trace_chunk(r["text"], r["start"], r["stop"], (r["enter"], r["leave"]), pieces)
                 out.append({"row_no": r["row_no"], "chunk": r["chunk"], "ids": ids})
             if out:
                 yield pa.RecordBatch.from_pylist(out, pa.schema([("row_no", pa.int64()), ("chunk", pa.int32()),
                                                                  ("ids", pa.list_(pa.int32()))]))
 
-    inside = (chunks.filter("NOT (left_word AND right_word)")
-              .mapInArrow(transfer, "row_no long, chunk int, n_left int, scores array<double>"))
-    states = inside.groupBy("row_no").applyInPandas(settle, "row_no long, chunk int, enter int, leave int")
-    traced = (chunks.join(states, ["row_no", "chunk"], "left")
-              .mapInArrow(trace, "row_no long, chunk int, ids array<int>"))
+    matrices = chunks.mapInArrow(transfer, "row_no long, chunk int, n_left int, scores array<double>")
+    states = matrices.groupBy("row_no").applyInPandas(settle, "row_no long, chunk int, enter int, leave int")
+    traced = chunks.join(states, ["row_no", "chunk"]).mapInArrow(trace, "row_no long, chunk int, ids array<int>")
     in_order = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
     return traced.groupBy("row_no").agg(F.flatten(F.transform(in_order, lambda c: c["ids"])).alias("ids"))
 
