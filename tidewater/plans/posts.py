@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import mentions_any, routing_key, strict_int, url_host, utc_date, utc_hour
-from tidewater.operators import ordered, windows
+from tidewater.operators import ordered, overlap, windows
 from tidewater.operators.decode import (encode_post, flat_post_columns, parse_object, post_event_time, with_parsed,
                                         with_post)
 from tidewater.session import stored
@@ -407,6 +407,13 @@ def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence_rank(cur.where("u <> v").groupBy("u", "v").agg(F.count(F.lit(1)).alias("weight")))
 
 
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors who retweeted at least two of the same posts as another, and the group
+    that such links connect."""
+    cur = current_posts(spark, data_dir, {"owner": F.col("post.user.id"), "item": F.col("post.retweeted_status.id")})
+    return overlap.overlapping_owners(cur).withColumnRenamed("owner", "author_id")
+
+
 # ------------------------------------------------------------------ reply threads
 
 def thread_roots(posts: DataFrame, id_col: str = "id", parent_col: str = "in_reply_to") -> DataFrame:
