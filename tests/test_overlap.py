@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from post_reference import decode
+from tidewater.operators import overlap
 from tidewater.operators.overlap import overlapping_owners
 from tidewater.plans import posts
 from tidewater.schemas import post_schema
@@ -68,3 +69,24 @@ def test_accounts_equal_reading_every_post(spark, sf001):
         if not problem and post["id"] is not None:
             current[post["id"]] = ((post["user"] or {}).get("id"), (post["retweeted_status"] or {}).get("id"))
     assert as_dict(posts.coordinated_accounts(spark, sf001)) == brute(current.values())
+
+
+def test_items_most_owners_share_without_a_row_per_pair(spark):
+    """Owners with many items each, ties, repeated rows and nulls."""
+    draw = random.Random(5)
+    rows = [(f"o{o}", f"i{i}") for o in range(30) for i in draw.sample(range(300), draw.choice([1, 5, 60, 300]))]
+    shared = defaultdict(lambda: defaultdict(int))
+    by_owner = defaultdict(set)
+    for owner, item in rows:
+        by_owner[owner].add(item)
+    for items in by_owner.values():
+        for a in items:
+            for b in items - {a}:
+                shared[a][b] += 1
+    want = {(a, n + 1): (b, c) for a, of in shared.items() for n, (b, c) in enumerate(sorted(of.items(), key=lambda x: (-x[1], x[0]))[:3])}
+    members = spark.createDataFrame(rows + rows[:50] + [(None, "i1"), ("o1", None), ("alone", "only")], "owner string, item string")
+    found = overlap.most_shared(members, 3)
+    assert {(r.item, r.rank): (r.other_item, r.owners) for r in found.collect()} == want
+    # Pairs are added up inside the tasks, not exchanged.
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert overlap.most_shared(members.where("false"), 3).count() == 0

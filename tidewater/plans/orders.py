@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import parse_order_date
 from tidewater.operators import reports
+from tidewater.operators.overlap import most_shared
 from tidewater.session import run_folder
 from tidewater.sinks.text import report_lines, write_lines
 from tidewater.sources.tables import read_table
@@ -294,18 +295,9 @@ GROUP BY customer
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For each product, the ``k`` others that most of its customers also bought.
-
-    Customers are first reduced to the distinct products they bought, so a customer
-    adds at most one pair for each two products of the catalog.
-    """
-    bought = _orders(spark, data_dir).select("customer", "product").distinct()
-    also = bought.select("customer", F.col("product").alias("other_product"))
-    pairs = (bought.join(also, "customer").where("product <> other_product")
-             .groupBy("product", "other_product").agg(F.count(F.lit(1)).alias("customers")))
-    best = Window.partitionBy("product").orderBy(F.col("customers").desc(), "other_product")
-    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("product", "rank", "other_product", "customers"))
+    """For each product, the ``k`` others that most of its customers also bought."""
+    found = most_shared(_orders(spark, data_dir).select(F.col("customer").alias("owner"), F.col("product").alias("item")), k)
+    return found.toDF("product", "rank", "other_product", "customers")
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
