@@ -70,6 +70,15 @@ def test_thousands_of_phrases_with_common_and_repeated_words(spark):
     assert {(r.phrase, r.id): r.matches for r in got.collect()} == dict(_brute_matches(texts, set(wanted) - {""}))
 
 
+def test_a_text_is_looked_up_once_per_place_and_phrase_length(spark):
+    """However many phrases share a word, a text brings no more rows."""
+    texts = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["a"]), (3, []), (4, None)], "id int, tokens array<string>")
+    assert sorted(map(tuple, phrases.word_runs(texts, [1, 3, 2]).collect())) == [
+        (1, "a"), (1, "a"), (1, "a b"), (1, "a b a"), (1, "b"), (1, "b a"), (2, "a")]
+    none = spark.createDataFrame([("",), ("!",)], "phrase string")
+    assert phrases.find_phrases(spark.createDataFrame([(1, "a")], "id int, text string"), none).count() == 0
+
+
 def test_post_sightings_equal_walking_every_payload(spark, sf0001):
     log = spark.read.parquet(f"{sf0001}/tweet_log.parquet")
     assert _rows(post_search.post_sightings(spark, sf0001)) == _walk(log.collect())

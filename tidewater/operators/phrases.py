@@ -1,45 +1,41 @@
 """Many phrases found in many texts at once.
 
-A phrase can only stand where its rarest word does.  Phrases are therefore indexed by
-that word, and a text's words fetch candidates by it; a candidate counts when the words
-next to it are the phrase's.  What is joined is one row per word that some phrase waits
-for, with its neighbours, never a text with every phrase.
+Every run of words in a text that is as long as some phrase is looked up among the phrases
+as a whole.  The work grows with the texts and with the number of different phrase lengths;
+how many phrases share a common word makes no difference.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import letter_runs
 from tidewater.session import stored
 
 
-def phrase_index(phrases: DataFrame, words: DataFrame) -> DataFrame:
-    """``phrase, tokens, place, word``: each phrase's tokens and its rarest word with its place.
+def word_runs(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``id, words``: at every place of ``tokens``, as many words as each length says, joined by single spaces."""
+    def of(n: int) -> Column:
+        starts = F.when(F.size("tokens") >= n, F.sequence(F.lit(1), F.size("tokens") - (n - 1))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.array_join(F.slice("tokens", at, n), " "))
 
-    ``words`` has a ``tokens`` array per text.  A word that no text holds is the rarest of all.
-    """
-    often = words.select(F.explode(F.array_distinct("tokens")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    placed = phrases.select("phrase", "tokens", F.posexplode("tokens").alias("place", "word"))
-    rarest = F.min_by(F.struct("tokens", "place", "word"), F.struct(F.coalesce("_n", F.lit(0)), "place"))
-    return placed.join(often, "word", "left").groupBy("phrase").agg(rarest.alias("_r")).select("phrase", "_r.*")
+    return texts.select("id", F.explode(F.concat(*map(of, lengths))).alias("words"))
 
 
 def find_phrases(texts: DataFrame, phrases: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """``phrase, id, matches``: in how many places of each text a phrase's words stand next to
     each other in order.  ``phrases`` has a column ``phrase`` of words joined by single
     spaces; words are runs of letters and digits, and case does not matter."""
-    words = stored(texts.select(F.col(id_col).alias("id"), letter_runs(text_col).alias("tokens")), "phrase-texts")
     wanted = phrases.select("phrase").distinct().withColumn("tokens", letter_runs("phrase")).where("size(tokens) > 0")
-    index = stored(phrase_index(wanted, words), "phrase-index")
-    longest = index.agg(F.max(F.size("tokens"))).first()[0] or 1
-    at = words.select("id", "tokens", F.posexplode("tokens").alias("_at", "word"))
-    start = F.greatest(F.col("_at") - longest + 1, F.lit(0))
-    near = at.select("id", "word", (F.col("_at") - start).alias("_at"), F.slice("tokens", start + 1, 2 * longest - 1).alias("_near"))
-    begins = F.col("_at") - F.col("place")
-    stands = (begins >= 0) & (F.slice("_near", F.greatest(begins, F.lit(0)) + 1, F.size("tokens")) == F.col("tokens"))
-    return near.join(index, "word").where(stands).groupBy("phrase", "id").agg(F.count(F.lit(1)).alias("matches"))
+    wanted = stored(wanted.select("phrase", F.array_join("tokens", " ").alias("words"), F.size("tokens").alias("length")), "phrases")
+    lengths = sorted(r.length for r in wanted.select("length").distinct().collect())
+    if not lengths:
+        return texts.select(F.lit("").alias("phrase"), F.col(id_col).alias("id"), F.lit(0).cast("long").alias("matches")).where("false")
+    tokens = texts.select(F.col(id_col).alias("id"), letter_runs(text_col).alias("tokens"))
+    return (word_runs(tokens, lengths).join(wanted.drop("length").hint("shuffle_hash"), "words")
+            # grouped also by the words, as the join has left the rows
+            .groupBy("words", "phrase", "id").agg(F.count(F.lit(1)).alias("matches")).drop("words"))
 
 
 def leading_phrases(texts: DataFrame, text_col: str = "text", longest: int = 5) -> DataFrame:
