@@ -159,3 +159,13 @@ def test_written_index_answers_further_searches(spark, scratch_dir):
     for asked in (["red boat", "fish FISH", "none", ""], ["blue"]):
         got = search.search(spark, f"{scratch_dir}/index", spark.createDataFrame([(s,) for s in asked], "search string"), 2)
         assert {(r.search, r.rank): (r.id, r.score) for r in got.collect()} == _brute_search(texts, asked, 2)
+
+
+def test_search_in_many_blocks_of_documents_and_searches(spark, scratch_dir, monkeypatch):
+    """A word in every document and every search, with ties across the blocks."""
+    monkeypatch.setattr(search, "ROWS_PER_BLOCK", 20)
+    texts = {str(i): " ".join(["red"] * (1 + i % 3) + [f"w{i % 7}"]) for i in range(60)}
+    asked = ["red", "Red!", *[f"red w{i}" for i in range(9)], *[f"w{i} w{i + 1}" for i in range(6)], "none"]
+    search.write_index(spark.createDataFrame(list(texts.items()), "id_str string, text string"), f"{scratch_dir}/index")
+    got = search.search(spark, f"{scratch_dir}/index", spark.createDataFrame([(s,) for s in asked], "search string"), 5)
+    assert {(r.search, r.rank): (r.id, r.score) for r in got.collect()} == _brute_search(texts, asked, 5)
